@@ -175,9 +175,9 @@ def popular_people(profiles: DataFrame, friends: DataFrame) -> DataFrame:
     can move a person across the line and no row is joined to every other.
     """
     deg = out_degrees(friends)
-    listers = deg.select(F.count(F.lit(1))).scalar()
-    total = deg.select(F.sum("friend_count")).scalar()
-    above = deg.filter(F.col("friend_count") * listers > total)
+    totals = deg.select(F.struct(F.count(F.lit(1)).alias("listers"),
+                                 F.sum("friend_count").alias("edges"))).scalar()
+    above = deg.filter(F.col("friend_count") * totals["listers"] > totals["edges"])
     return (above.join(profiles.select("person_id", "name"), "person_id", "left")
             .select("person_id", "name", "friend_count"))
 

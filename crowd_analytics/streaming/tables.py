@@ -65,17 +65,22 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def insert_new(batch: DataFrame, path: str, keys: list[str], part: str) -> None:
+def insert_new(batch: DataFrame, path: str, keys: list[str], part: str,
+               cluster: list[str] | None = None) -> None:
     """Append the batch rows whose ``keys`` are not stored yet (one row per key).
 
     ``part`` must be a function of the keys, so a stored key is always found
-    in the partition its new copy names.
+    in the partition its new copy names. ``cluster`` columns range-partition
+    and sort the rows before writing, so each task writes few, ordered files
+    and later reads can skip row groups by their statistics.
     """
     spark = batch.sparkSession
     new = batch.dropDuplicates(keys)
     stored = read_if_exists(spark, path)
     if stored is not None:
         new = new.join(stored.select(part, *keys), [part, *keys], "left_anti")
+    order = [part, *(cluster or [])]
+    new = new.repartitionByRange(*order).sortWithinPartitions(*order)
     new.write.mode("append").partitionBy(part).parquet(path)
 
 
@@ -96,13 +101,36 @@ def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], st
     best = F.max(F.struct(*rank, *others)).alias("_best")
     merged = cands.groupBy(key).agg(best).select(key, *[F.col("_best")[c].alias(c) for c in (*rank, *others)])
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
+    replace_partitions(spark.read.parquet(staging), path, part)
 
 
 def replace_partitions(df: DataFrame, path: str, part: str) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for, keeping the others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    """Replace the partitions of ``path`` that ``df`` has rows for, keeping the others.
+
+    Rows are grouped by partition first, so each partition is written as one
+    file by one task (partitions here are bounded: an id range or a month of
+    hourly rows).
+    """
+    df.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+
+
+def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging: str) -> None:
+    """Replace, inside the partitions ``new_rows`` touch, every row whose ``scope``
+    value occurs in ``new_rows`` (for example all hours of the days recomputed).
+
+    Rows of other scopes in those partitions are kept; the result goes through
+    ``staging`` so the table is never read and replaced by the same job.
+    """
+    spark = new_rows.sparkSession
+    stored = read_if_exists(spark, path)
+    merged = new_rows
+    if stored is not None:
+        kept = (stored.join(new_rows.select(part).distinct(), part, "left_semi")
+                .join(new_rows.select(scope).distinct(), scope, "left_anti")
+                .select(*new_rows.columns))
+        merged = kept.unionByName(new_rows)
+    merged.write.mode("overwrite").parquet(staging)
+    replace_partitions(spark.read.parquet(staging), path, part)
 
 
 def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:

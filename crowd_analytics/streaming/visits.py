@@ -20,23 +20,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowd_analytics.sources import landing
-from crowd_analytics.streaming.tables import (insert_new, instant, read_if_exists, replace_partitions,
-                                              upsert)
+from crowd_analytics.streaming.tables import insert_new, instant, read_if_exists, replace_rows, upsert
 
 VISIT_COLUMNS = ["access_id", "by_who", "what_page", "access_type", "access_time"]
 ID_BUCKET = 1_000_000
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.to_date("access_time"))
+def _with_month(df: DataFrame) -> DataFrame:
+    """Adds ``month`` (first day of the visit's month): the clean table's partition."""
+    return df.withColumn("month", F.trunc(F.to_date("access_time"), "month"))
 
 
 def start_access_dedup(visits: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                        on_batch=None) -> StreamingQuery:
-    """Append each new access id once to ``table`` (partitioned by day of access_time)."""
+    """Append each new access id once to ``table``.
+
+    The table is partitioned by month of access_time (copies share it), so a
+    batch looks up only the months it touches; rows are written sorted by
+    time, so day-level reads skip most row groups.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        insert_new(_with_day(df.select(*VISIT_COLUMNS)), table, ["access_id"], "day")
+        insert_new(_with_month(df.select(*VISIT_COLUMNS)), table, ["access_id"], "month", ["access_time"])
         if on_batch:
             on_batch(batch_id)
 
@@ -53,21 +58,27 @@ def start_hourly_visits(visits: DataFrame, clean: str, output: str, checkpoint:
     """Keep per-hour counts of distinct visits and visitors in ``output``.
 
     Each batch first adds its new access ids to the clean visit table
-    ``clean``, then recomputes the hours of every day the batch touched from
-    the clean rows of those days only, and replaces those days in ``output``.
-    Late and future-dated rows are counted like any other.
+    ``clean`` (see ``start_access_dedup``), then recomputes every hour of the
+    days the batch touched from the clean rows of those days only, and
+    replaces those days' rows in ``output`` (partitioned by month). Late and
+    future-dated rows are counted like any other. A replayed batch recomputes
+    the same days from the same clean rows.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = _with_day(df.select(*VISIT_COLUMNS))
-        insert_new(rows, clean, ["access_id"], "day")
-        days = rows.select("day").distinct()
-        stored = df.sparkSession.read.parquet(clean).join(days, "day", "left_semi")
+        spark = df.sparkSession
+        rows = _with_month(df.select(*VISIT_COLUMNS))
+        insert_new(rows, clean, ["access_id"], "month", ["access_time"])
+        days = rows.select("month", F.to_date("access_time").alias("day")).distinct()
+        stored = (spark.read.parquet(clean).join(days.select("month").distinct(), "month", "left_semi")
+                  .withColumn("day", F.to_date("access_time"))
+                  .join(days.select("day"), "day", "left_semi"))
         hourly = (stored.groupBy(F.window("access_time", "1 hour").alias("w"))
                   .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("by_who").alias("visitors"))
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "visits", "visitors", F.to_date(F.col("w.start")).alias("day")))
-        replace_partitions(hourly, output, "day")
+                          "visits", "visitors", F.to_date(F.col("w.start")).alias("day"))
+                  .withColumn("month", F.trunc("day", "month")))
+        replace_rows(hourly, output, "month", "day", f"{output}/_staging/batch={batch_id:010d}")
         if on_batch:
             on_batch(batch_id)
 
