@@ -69,13 +69,23 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header:
     return parse_fields(raw, schema, sep, header_text)
 
 
+# The CSV parser hands back this text for an unquoted empty field, which then
+# reads as null; a quoted empty field ("") reads as empty text. Any text that
+# never occurs as a whole field would do.
+NULL_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True,
              multiline: bool = False, sep: str = ",") -> DataFrame:
-    """Read quoted CSV; with no schema the column types are inferred from the data."""
+    """Read quoted CSV; with no schema the column types are inferred from the data.
+
+    An unquoted empty field reads as null and a quoted empty field ("") as
+    empty text, matching what ``write_delimited`` writes.
+    """
     reader = (spark.read.option("header", header).option("sep", sep)
               .option("multiLine", multiline).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("nullValue", NULL_MARK).option("emptyValue", ""))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
