@@ -185,8 +185,13 @@ def popular_people(profiles: DataFrame, friends: DataFrame) -> DataFrame:
 # --- reports built on the same tables -----------------------------------------------
 
 
-def approx_distinct_pages(access_logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per visitor, a HyperLogLog++ estimate of distinct pages; copies never change it."""
+def approx_distinct_pages(access_logs: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per visitor, a HyperLogLog++ estimate of distinct pages; copies never change it.
+
+    Each group keeps a dense register array whose size grows as ``1 / rsd**2``
+    (4,096 registers, about 3 KB, at the default), so the relative standard
+    error is traded against aggregation memory per visitor.
+    """
     return (access_logs.groupBy(F.col("by_who").alias("person_id"))
             .agg(F.approx_count_distinct("what_page", rsd).cast("bigint").alias("approx_pages")))
 
@@ -308,3 +313,24 @@ def mutual_friendships(friends: DataFrame) -> DataFrame:
     since = F.when(F.col("d_ab").isNull() | F.col("d_ba").isNull(), F.lit(None).cast("date")) \
         .otherwise(F.greatest("d_ab", "d_ba"))
     return both.select("person_a", "person_b", since.alias("since"))
+
+
+def access_type_mix(access_logs: DataFrame) -> DataFrame:
+    """Visits, distinct visitors and distinct pages per access type.
+
+    The type is trimmed and lower-cased, so 'Reacted' and ' reacted' fall in
+    one row; a missing type forms its own row.
+    """
+    return (dedup_visits(access_logs)
+            .groupBy(normalised("access_type").alias("access_type"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_distinct("by_who").alias("visitors"),
+                 F.count_distinct("what_page").alias("pages")))
+
+
+def relation_kinds(friends: DataFrame) -> DataFrame:
+    """Friendship rows, distinct listers and distinct friends per normalised relation description."""
+    return (friends.groupBy(normalised("description").alias("description"))
+            .agg(F.count(F.lit(1)).alias("edges"),
+                 F.count_distinct("person_id").alias("listers"),
+                 F.count_distinct("my_friend").alias("befriended")))

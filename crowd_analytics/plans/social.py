@@ -111,6 +111,14 @@ def mutual_friendships(spark: SparkSession, folder: str) -> DataFrame:
     return social.mutual_friendships(load(spark, folder, "friends"))
 
 
+def access_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return social.access_type_mix(load(spark, folder, "access_logs"))
+
+
+def relation_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    return social.relation_kinds(load(spark, folder, "friends"))
+
+
 # --- the same answers in SQL (DuckDB dialect), used by the tests -------------------------
 
 PEOPLE_BY_NATIONALITY_SQL = """
@@ -273,3 +281,18 @@ SELECT a.person_id AS person_a, a.my_friend AS person_b,
 FROM d a JOIN d b ON a.person_id = b.my_friend AND a.my_friend = b.person_id
 WHERE a.person_id < a.my_friend
 """
+
+ACCESS_TYPE_MIX_SQL = """
+WITH v AS (SELECT DISTINCT * FROM access_logs)
+SELECT lower(regexp_replace(access_type, '^\\s+|\\s+$', '', 'g')) AS access_type,
+       CAST(count(*) AS BIGINT) AS visits, CAST(count(DISTINCT by_who) AS BIGINT) AS visitors,
+       CAST(count(DISTINCT what_page) AS BIGINT) AS pages
+FROM v GROUP BY 1
+"""
+
+RELATION_KINDS_SQL = """
+SELECT lower(regexp_replace(description, '^\\s+|\\s+$', '', 'g')) AS description,
+       CAST(count(*) AS BIGINT) AS edges, CAST(count(DISTINCT person_id) AS BIGINT) AS listers,
+       CAST(count(DISTINCT my_friend) AS BIGINT) AS befriended
+FROM friends GROUP BY 1
+"""

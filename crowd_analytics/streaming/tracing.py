@@ -31,6 +31,20 @@ def seats(attendees: DataFrame) -> DataFrame:
     return attendees.select("id", "name", "table_id").dropDuplicates(["id"])
 
 
+def stored_seats(attendees: DataFrame, state: str) -> DataFrame:
+    """The seat table, deduplicated once per stream and kept under ``state/seats``.
+
+    Partitioned by table bucket, so rebuilding a touched bucket reads only
+    that bucket's seats; micro-batches never re-shuffle the attendee list.
+    """
+    spark = attendees.sparkSession
+    path = f"{state}/seats"
+    if read_if_exists(spark, path) is None:
+        (seats(attendees).withColumn("bucket", _bucket())
+         .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+    return spark.read.parquet(path)
+
+
 def start_exposure_alerts(reports: DataFrame, attendees: DataFrame, alerts: str, state: str,
                           checkpoint: str, trigger: dict | None = None, on_batch=None) -> StreamingQuery:
     """Maintain ``alerts`` (id, name, first_exposed_at), partitioned by table bucket.
@@ -41,7 +55,7 @@ def start_exposure_alerts(reports: DataFrame, attendees: DataFrame, alerts: str,
     with a report, minus everyone who ever reported. A marker row per touched
     bucket makes an emptied bucket replace its old alerts too.
     """
-    seated = seats(attendees)
+    seated = stored_seats(attendees, state)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -56,7 +70,7 @@ def start_exposure_alerts(reports: DataFrame, attendees: DataFrame, alerts: str,
         reported = spark.read.parquet(f"{state}/reported").select("id")
         first_at = (spark.read.parquet(f"{state}/table_first").groupBy("table_id")
                     .agg(F.min("first_at").alias("first_exposed_at")))
-        rebuilt = (seated.withColumn("bucket", _bucket()).join(touched, "bucket", "left_semi")
+        rebuilt = (seated.join(touched, "bucket", "left_semi")
                    .join(first_at, "table_id", "inner")
                    .join(reported, "id", "left_anti")
                    .select("id", "name", "first_exposed_at", "bucket"))
@@ -83,7 +97,7 @@ def start_table_status(reports: DataFrame, attendees: DataFrame, status: str, st
     seen in earlier batches, and its earliest report. The touched buckets of
     ``status`` are then recomputed from the delta log.
     """
-    seated = seats(attendees).select("id", "table_id")
+    seated = stored_seats(attendees, state).select("id", "table_id")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession

@@ -28,6 +28,8 @@ CASES = [
     (plans.person_activity_summary, plans.PERSON_ACTIVITY_SUMMARY_SQL),
     (plans.visits_by_nationality, plans.VISITS_BY_NATIONALITY_SQL),
     (plans.mutual_friendships, plans.MUTUAL_FRIENDSHIPS_SQL),
+    (plans.access_type_mix, plans.ACCESS_TYPE_MIX_SQL),
+    (plans.relation_kinds, plans.RELATION_KINDS_SQL),
 ]
 
 
