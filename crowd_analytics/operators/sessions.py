@@ -1,18 +1,19 @@
 """Per-visitor ordering questions: sessions of activity and late-arriving visits.
 
 Both need, for each visit, a running value over the same visitor's earlier
-visits. They use ``running_agg``, which splits each visitor's history into
-chunks (days of activity, ranges of access ids), so the visitor making a
-third of all visits is still spread over many tasks.
+visits. Hot visitors' histories are split into chunks (days of activity,
+ranges of access ids; see ``functions.scan``), so the visitor making a third
+of all visits is still spread over many tasks, while ordinary visitors cost
+one window partition each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowd_analytics.functions.columns import ntz
-from crowd_analytics.functions.scan import running_agg
+from crowd_analytics.functions.scan import running_agg, with_chunks
 from crowd_analytics.operators.social import dedup_visits
 
 ID_CHUNK = 1_000_000
@@ -28,16 +29,33 @@ def visitor_sessions(access_logs: DataFrame, gap_minutes: int = 30) -> DataFrame
     Visits are taken once per access id and ordered by (access_time, access_id);
     a gap of exactly ``gap_minutes`` does not split. One row per session with
     its first and last visit time, visits and distinct pages.
+
+    One pass over the visits: the history of a hot visitor (more than a
+    thousandth of all visits) is cut into days, every other visitor's history
+    is one piece, and a single window per (visitor, piece) gives every visit
+    its predecessor within the piece and the latest session start seen so far
+    in it. Whether a piece's first visit starts a session, and the latest
+    start in earlier pieces, come from a small table of one row per
+    (visitor, piece). A visitor making a third of all visits is therefore
+    spread over as many tasks as it has days.
     """
-    v = dedup_visits(access_logs).select("access_id", "by_who", "what_page", "access_time")
-    order = ["access_time", "access_id"]
-    day = _day_number("access_time")
-    with_prev = running_agg(v, ["by_who"], order, day, "access_time", "_prev", kind="max", inclusive=False)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    starts = with_prev.withColumn(
-        "_mark", F.when(F.col("_prev").isNull() | (F.col("access_time") > F.col("_prev") + gap),
-                        F.col("access_time")))
-    tagged = running_agg(starts, ["by_who"], order, day, "_mark", "session_start", kind="max", inclusive=True)
+    v = with_chunks(dedup_visits(access_logs).select("access_id", "by_who", "what_page", "access_time"),
+                    ["by_who"], _day_number("access_time"), out="_day")
+    w = Window.partitionBy("by_who", "_day").orderBy("access_time", "access_id")
+    staged = (v.withColumn("_prev", F.lag("access_time").over(w))
+              .withColumn("_mark", F.when(F.col("access_time") > F.col("_prev") + gap, F.col("access_time")))
+              .withColumn("_run", F.max("_mark").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    days = (staged.groupBy("by_who", "_day")
+            .agg(F.min("access_time").alias("_first"), F.max("access_time").alias("_last"),
+                 F.max("_mark").alias("_inner")))
+    earlier = Window.partitionBy("by_who").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.max("_last").over(earlier))
+    days = days.withColumn("_opens", F.when(F.col("_before").isNull()
+                                            | (F.col("_first") > F.col("_before") + gap), F.col("_first")))
+    days = days.withColumn("_carry", F.max(F.greatest("_opens", "_inner")).over(earlier))
+    tagged = (staged.join(days.select("by_who", "_day", "_opens", "_carry"), ["by_who", "_day"], "inner")
+              .withColumn("session_start", F.greatest("_carry", "_opens", "_run")))
     return (tagged.groupBy("by_who", "session_start")
             .agg(F.max("access_time").alias("session_end"),
                  F.count(F.lit(1)).alias("visits"),
@@ -55,9 +73,9 @@ def late_visits(access_logs: DataFrame, as_of="2025-01-01 00:00:00") -> DataFram
     """
     v = (dedup_visits(access_logs).filter(F.col("access_time") < ntz(as_of))
          .select("access_id", "by_who", "access_time"))
-    chunk = F.floor(F.col("access_id") / F.lit(ID_CHUNK))
-    marked = running_agg(v, ["by_who"], ["access_id"], chunk, "access_time", "high_water",
-                         kind="max", inclusive=False)
+    v = with_chunks(v, ["by_who"], F.floor(F.col("access_id") / F.lit(ID_CHUNK)), out="_piece")
+    marked = running_agg(v, ["by_who"], ["access_id"], F.col("_piece"), "access_time", "high_water",
+                         kind="max", inclusive=False).drop("_piece")
     late = marked.filter(F.col("access_time") < F.col("high_water"))
     return late.select("access_id", "by_who", "access_time", "high_water",
                        F.expr("timestampdiff(SECOND, access_time, high_water)").cast("bigint")
