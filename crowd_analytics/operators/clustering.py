@@ -104,10 +104,19 @@ def _largest_move(old: Centroids, new: Centroids) -> float:
 
 
 class _Persisted:
-    """Usable points, persisted for the duration of a training run."""
+    """Usable points, persisted for the duration of a training run.
+
+    Every step scans these rows again, so they are first spread over at least
+    the cluster's default parallelism (a table stored as a few large row
+    groups would otherwise keep every step on a few cores).
+    """
 
     def __init__(self, points: DataFrame):
-        self.df = usable_points(points).select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+        df = usable_points(points).select("x", "y")
+        want = points.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
+        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> DataFrame:
         return self.df
