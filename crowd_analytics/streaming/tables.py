@@ -14,6 +14,8 @@ batch runs once or several times:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,6 +67,18 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _scratch_under(root: str) -> str:
+    """A new, uniquely named folder under ``root`` for this call's staging copy."""
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder created by the calling function in this run."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def insert_new(batch: DataFrame, path: str, keys: list[str], part: str,
                cluster: list[str] | None = None) -> None:
     """Append the batch rows whose ``keys`` are not stored yet (one row per key).
@@ -88,8 +102,8 @@ def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], st
     """Merge the batch into the table at ``path``: per key, the row with the greatest ``rank`` wins.
 
     Only the partitions named by the batch are read and rewritten; the merged
-    partitions go through ``staging`` so the table is never read and replaced
-    by the same job.
+    partitions go through a new folder under ``staging`` (removed afterwards)
+    so the table is never read and replaced by the same job.
     """
     spark = batch.sparkSession
     stored = read_if_exists(spark, path)
@@ -100,8 +114,10 @@ def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], st
     others = [c for c in batch.columns if c not in (key, *rank)]
     best = F.max(F.struct(*rank, *others)).alias("_best")
     merged = cands.groupBy(key).agg(best).select(key, *[F.col("_best")[c].alias(c) for c in (*rank, *others)])
-    merged.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, part)
+    scratch = _scratch_under(staging)
+    merged.write.mode("error").parquet(scratch)
+    replace_partitions(spark.read.parquet(scratch), path, part)
+    _remove_own_folder(spark, scratch)
 
 
 def replace_partitions(df: DataFrame, path: str, part: str) -> None:
@@ -119,7 +135,8 @@ def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging:
     value occurs in ``new_rows`` (for example all hours of the days recomputed).
 
     Rows of other scopes in those partitions are kept; the result goes through
-    ``staging`` so the table is never read and replaced by the same job.
+    a new folder under ``staging`` (removed afterwards) so the table is never
+    read and replaced by the same job.
     """
     spark = new_rows.sparkSession
     stored = read_if_exists(spark, path)
@@ -129,8 +146,10 @@ def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging:
                 .join(new_rows.select(scope).distinct(), scope, "left_anti")
                 .select(*new_rows.columns))
         merged = kept.unionByName(new_rows)
-    merged.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), path, part)
+    scratch = _scratch_under(staging)
+    merged.write.mode("error").parquet(scratch)
+    replace_partitions(spark.read.parquet(scratch), path, part)
+    _remove_own_folder(spark, scratch)
 
 
 def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
