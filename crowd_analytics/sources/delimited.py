@@ -108,3 +108,8 @@ def write_lines(df: DataFrame, path: str, template: str, columns: list[str], mod
     """Write one line per row, ``template`` filled (printf style) from ``columns``."""
     df.select(F.format_string(template, *[F.col(c) for c in columns]).alias("value")) \
         .write.mode(mode).text(path)
+
+
+def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read CSV with a header, taking column names from it and inferring their types."""
+    return read_csv(spark, path, schema=None, header=True, multiline=multiline)

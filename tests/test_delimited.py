@@ -6,7 +6,8 @@ import tempfile
 from decimal import Decimal
 
 from crowd_analytics import schemas
-from crowd_analytics.sources.delimited import read_csv, read_delimited, write_delimited, write_lines
+from crowd_analytics.sources.delimited import (read_csv, read_csv_inferred, read_delimited, write_delimited,
+                                               write_lines)
 from crowd_analytics.sources.tables import load
 from tests.conftest import sf_dir
 from tests.oracle import rows_of, same_multiset
@@ -81,7 +82,7 @@ def test_profiles_round_trip_on_the_tables(spark):
 def test_read_csv_infers_types(spark):
     folder = _scratch() + "/inferred"
     _write_text(folder, "c.csv", "CustID,Name,Age,Salary\n1,Ada,30,1000.50\n2,\"Bo, Jr\",41,2000\n")
-    df = read_csv(spark, folder, header=True)
+    df = read_csv_inferred(spark, folder)
     types = dict(df.dtypes)
     assert types["CustID"] == "int" and types["Age"] == "int" and types["Salary"] == "double"
     assert sorted(tuple(r) for r in df.collect()) == [(1, "Ada", 30, 1000.5), (2, "Bo, Jr", 41, 2000.0)]
