@@ -187,7 +187,9 @@ def read_quoted_csv(lines: DataFrame, prefix: str, header: list[str], types: dic
     ``types`` are cast (unparsable values become null); the rest stay text.
     """
     records = csv_records(lines, prefix)
-    first = records.groupBy("file_name").agg(F.min("record_no").alias("_first"))
+    # a file's first record starts at its first line (no quote can be open before it)
+    first = (_with_prefix(lines, [prefix]).groupBy("file_name")
+             .agg(F.min("line_no").alias("_first")))
     data = (records.join(first, "file_name", "inner")
             .filter(F.col("record_no") != F.col("_first"))
             .filter(strip_ws(F.col("record")) != ""))
