@@ -2,10 +2,11 @@
 
 Design:
 
-* Assignment is a projection: the k current centroids are inlined as literals
-  and each point picks ``array_min`` of (squared distance, cluster id) structs,
-  so the nearest centroid is found inside whole-stage codegen with no join and
-  no shuffle; equal distances go to the lowest cluster id.
+* Assignment is a projection: the k current centroids are inlined as literals,
+  each point's squared distances are plain double columns, and ``least`` plus
+  a ``when`` chain in ascending id order pick the nearest (equal distances go
+  to the lowest id). It runs inside whole-stage codegen with no join, no
+  shuffle and no per-row object allocation.
 * A Lloyd step is one aggregation job: per-cluster sums and counts are
   combined map-side, so only k rows per task cross the shuffle and only k rows
   reach the driver. The squared-distance cost of the current centroids comes
@@ -59,28 +60,52 @@ def _sq_dist(cx: float, cy: float):
     return dx * dx + dy * dy
 
 
-def nearest(centroids: Centroids):
-    """Struct column (d2, cluster_id) of the nearest centroid, ties to the lowest id."""
+# Up to this many centroids the assignment is plain double arithmetic; beyond
+# it, one array of (distance, id) structs keeps the generated code small.
+SCALAR_ASSIGN_MAX = 64
+
+
+def with_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
+    """Add ``_d2`` (squared distance to the nearest centroid) and ``cluster_id``.
+
+    Equal distances go to the lowest cluster id. For small k the distances
+    are computed as separate double columns, then ``least`` and a ``when``
+    chain in ascending id order pick the winner: no per-row objects are
+    allocated, so the loop over all points stays in primitive code.
+    """
     if not centroids:
         raise ValueError("at least one centroid is needed")
-    cands = [F.struct(_sq_dist(x, y).alias("d2"), F.lit(cid).cast("int").alias("cluster_id"))
-             for cid, (x, y) in sorted(centroids.items())]
-    return F.array_min(F.array(*cands))
+    ids = sorted(centroids)
+    if len(ids) > SCALAR_ASSIGN_MAX:
+        cands = [F.struct(_sq_dist(*centroids[c]).alias("d2"), F.lit(c).cast("int").alias("cluster_id"))
+                 for c in ids]
+        best = F.array_min(F.array(*cands))
+        return points.withColumn("_near", best).select(
+            "*", F.col("_near.d2").alias("_d2"), F.col("_near.cluster_id").alias("cluster_id")).drop("_near")
+    names = [f"_dist{i}" for i in range(len(ids))]
+    dists = points.select("*", *[_sq_dist(*centroids[c]).alias(n) for c, n in zip(ids, names)])
+    best = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
+    pick = None
+    for c, n in zip(ids, names):
+        hit = F.col(n) == F.col("_d2")
+        pick = F.when(hit, F.lit(c)) if pick is None else pick.when(hit, F.lit(c))
+    return (dists.withColumn("_d2", best)
+            .withColumn("cluster_id", pick.cast("int"))
+            .drop(*names))
 
 
 def assign_clusters(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Every usable point with the id of its nearest centroid."""
-    return (usable_points(points)
-            .select("point_id", "x", "y", nearest(centroids)["cluster_id"].alias("cluster_id")))
+    return with_nearest(usable_points(points).select("point_id", "x", "y"), centroids) \
+        .select("point_id", "x", "y", "cluster_id")
 
 
 def _step_stats(points: DataFrame, centroids: Centroids):
     """One pass: per-cluster sums and counts for the next step, and the current cost."""
-    near = nearest(centroids)
-    rows = (points.select("x", "y", near.alias("n"))
-            .groupBy(F.col("n.cluster_id").alias("cluster_id"))
+    rows = (with_nearest(points.select("x", "y"), centroids)
+            .groupBy("cluster_id")
             .agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                 F.count(F.lit(1)).alias("cnt"), F.sum("n.d2").alias("cost"))
+                 F.count(F.lit(1)).alias("cnt"), F.sum("_d2").alias("cost"))
             .collect())
     means = {int(r.cluster_id): (r.sx / r.cnt, r.sy / r.cnt) for r in rows}
     cost = sum(r.cost for r in rows) if rows else 0.0

@@ -108,3 +108,19 @@ def test_point_lines_format(spark):
     sample = lines.first().value
     assert sample.startswith("Point: ") and ", Cluster: " in sample
     assert lines.count() == plans.kmeans_labels(spark, folder).count()
+
+
+@pytest.mark.parametrize("k", [3, 70])
+def test_assignment_matches_brute_force_for_small_and_large_k(spark, k):
+    from crowd_analytics.operators import generate
+    pts = generate.generate_points(spark, 2000, 0, 50, 11)  # a small range forces many ties
+    seeds = generate.generate_points(spark, k, 0, 50, 12).selectExpr("CAST(point_id AS INT) AS cluster_id", "x", "y")
+    cents = km.collect_seeds(seeds)
+    got = {r.point_id: r.cluster_id for r in km.assign_clusters(pts, cents).collect()}
+    ids = sorted(cents)
+    c = np.array([cents[i] for i in ids])
+    rows = pts.orderBy("point_id").collect()
+    arr = np.array([(r.x, r.y) for r in rows])
+    d2 = ((arr[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    expected = {r.point_id: ids[int(np.argmin(d2[i]))] for i, r in enumerate(rows)}
+    assert got == expected
