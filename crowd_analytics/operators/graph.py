@@ -6,8 +6,9 @@ neighbours; each round a node takes the smallest label among its neighbours
 and then the label of its label. Labels only decrease and stay inside the
 component, so at the fixed point every node carries the smallest id of its
 component. Rounds grow with the logarithm of the component diameter in
-practice. The label table is checkpointed every round so the plan does not
-grow, and a lost executor recomputes at most one round.
+practice. The edge list is built once and the label table is checkpointed
+every round, so the plan does not grow, no round re-reads the friendship
+table, and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -54,7 +55,10 @@ def friend_circles(spark: SparkSession, friends: DataFrame) -> DataFrame:
     """person_id, circle_id (smallest id in its circle) and circle_size for every graph node."""
     nodes = (friends.select(F.col("person_id").alias("node"))
              .unionByName(friends.select(F.col("my_friend").alias("node"))).distinct())
-    labels = connected_labels(spark, nodes, undirected_edges(friends))
+    # the edge list is reused by every round: build it (a shuffle) once
+    ensure_checkpoint_dir(spark)
+    edges = undirected_edges(friends).checkpoint()
+    labels = connected_labels(spark, nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("circle_size"))
     return (labels.join(sizes, "label", "inner")
             .select(F.col("node").alias("person_id"), F.col("label").alias("circle_id"), "circle_size"))
