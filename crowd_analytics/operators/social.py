@@ -334,3 +334,21 @@ def relation_kinds(friends: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("edges"),
                  F.count_distinct("person_id").alias("listers"),
                  F.count_distinct("my_friend").alias("befriended")))
+
+
+def friendship_reciprocity(friends: DataFrame) -> DataFrame:
+    """Per lister: distinct friends listed (self excluded), how many list them back, and the share.
+
+    Each direction is reduced to distinct (lister, friend) pairs first; the
+    reverse check is a semi-join on both ids, so no pair is ever multiplied.
+    """
+    pairs = (friends.filter(F.col("person_id") != F.col("my_friend"))
+             .select("person_id", "my_friend").distinct())
+    reverse = pairs.select(F.col("my_friend").alias("person_id"), F.col("person_id").alias("my_friend"))
+    back = (pairs.join(reverse, ["person_id", "my_friend"], "left_semi")
+            .groupBy("person_id").agg(F.count(F.lit(1)).alias("listed_back")))
+    listed = pairs.groupBy("person_id").agg(F.count(F.lit(1)).alias("friends_listed"))
+    return (listed.join(back, "person_id", "left")
+            .select("person_id", "friends_listed",
+                    F.coalesce("listed_back", F.lit(0)).cast("bigint").alias("listed_back"))
+            .withColumn("share", F.col("listed_back").cast("double") / F.col("friends_listed").cast("double")))

@@ -7,7 +7,6 @@ returned DataFrame is the table as stored."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crowd_analytics import schemas
 from crowd_analytics.operators import upsert

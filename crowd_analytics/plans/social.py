@@ -119,6 +119,10 @@ def relation_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return social.relation_kinds(load(spark, folder, "friends"))
 
 
+def friendship_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    return social.friendship_reciprocity(load(spark, folder, "friends"))
+
+
 # --- the same answers in SQL (DuckDB dialect), used by the tests -------------------------
 
 PEOPLE_BY_NATIONALITY_SQL = """
@@ -296,3 +300,12 @@ SELECT lower(regexp_replace(description, '^\\s+|\\s+$', '', 'g')) AS description
        CAST(count(DISTINCT my_friend) AS BIGINT) AS befriended
 FROM friends GROUP BY 1
 """
+
+FRIENDSHIP_RECIPROCITY_SQL = """
+WITH p AS (SELECT DISTINCT person_id, my_friend FROM friends WHERE person_id <> my_friend)
+SELECT a.person_id, CAST(count(*) AS BIGINT) AS friends_listed,
+       CAST(count(b.person_id) AS BIGINT) AS listed_back,
+       CAST(count(b.person_id) AS DOUBLE) / count(*) AS share
+FROM p a LEFT JOIN p b ON b.person_id = a.my_friend AND b.my_friend = a.person_id
+GROUP BY 1
+"""

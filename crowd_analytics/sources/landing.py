@@ -54,7 +54,7 @@ def parse_int(c: Column) -> Column:
 class Export:
     """A five-field export: file prefix, and per field its name, parser and whether it must parse."""
     prefix: str
-    columns: tuple  # (name, parser or None, checked)
+    columns: tuple  # (name, parser, whether a value that does not parse makes the line bad)
 
 
 def _text(c: Column) -> Column:

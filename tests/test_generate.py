@@ -1,5 +1,3 @@
-import pytest
-
 from crowd_analytics.operators import generate as gen
 
 

@@ -30,6 +30,7 @@ CASES = [
     (plans.mutual_friendships, plans.MUTUAL_FRIENDSHIPS_SQL),
     (plans.access_type_mix, plans.ACCESS_TYPE_MIX_SQL),
     (plans.relation_kinds, plans.RELATION_KINDS_SQL),
+    (plans.friendship_reciprocity, plans.FRIENDSHIP_RECIPROCITY_SQL),
 ]
 
 
