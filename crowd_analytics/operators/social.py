@@ -352,3 +352,22 @@ def friendship_reciprocity(friends: DataFrame) -> DataFrame:
             .select("person_id", "friends_listed",
                     F.coalesce("listed_back", F.lit(0)).cast("bigint").alias("listed_back"))
             .withColumn("share", F.col("listed_back").cast("double") / F.col("friends_listed").cast("double")))
+
+
+def visitor_retention(access_logs: DataFrame) -> DataFrame:
+    """Monthly cohorts: visitors whose first visit fell in a month, and how many visit in each later month.
+
+    Visits are first reduced to distinct (visitor, month) pairs, so the one
+    join (to each visitor's first month) sees one row per active visitor-month
+    however many visits lie behind it. ``months_after`` 0 is the cohort itself.
+    """
+    month = F.trunc(F.to_date("access_time"), "month")
+    active = access_logs.select("by_who", month.alias("month")).distinct()
+    first = active.groupBy("by_who").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = (active.join(first, "by_who", "inner")
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("visitors")))
+    after = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    return (counts.join(sizes, "cohort_month", "inner")
+            .select("cohort_month", "month", after.cast("int").alias("months_after"), "visitors", "cohort_size",
+                    (F.col("visitors").cast("double") / F.col("cohort_size").cast("double")).alias("share")))

@@ -123,6 +123,10 @@ def friendship_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     return social.friendship_reciprocity(load(spark, folder, "friends"))
 
 
+def visitor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return social.visitor_retention(load(spark, folder, "access_logs"))
+
+
 # --- the same answers in SQL (DuckDB dialect), used by the tests -------------------------
 
 PEOPLE_BY_NATIONALITY_SQL = """
@@ -309,3 +313,16 @@ SELECT a.person_id, CAST(count(*) AS BIGINT) AS friends_listed,
 FROM p a LEFT JOIN p b ON b.person_id = a.my_friend AND b.my_friend = a.person_id
 GROUP BY 1
 """
+
+VISITOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT by_who, CAST(date_trunc('month', access_time) AS DATE) AS month FROM access_logs),
+f AS (SELECT by_who, min(month) AS cohort_month FROM a GROUP BY 1),
+z AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+c AS (SELECT f.cohort_month, a.month, count(*) AS visitors FROM a JOIN f USING (by_who) GROUP BY 1, 2)
+SELECT c.cohort_month, c.month,
+       CAST((year(c.month) - year(c.cohort_month)) * 12 + month(c.month) - month(c.cohort_month) AS INTEGER)
+         AS months_after,
+       CAST(c.visitors AS BIGINT) AS visitors, CAST(z.cohort_size AS BIGINT) AS cohort_size,
+       CAST(c.visitors AS DOUBLE) / z.cohort_size AS share
+FROM c JOIN z USING (cohort_month)
+"""

@@ -31,6 +31,7 @@ CASES = [
     (plans.access_type_mix, plans.ACCESS_TYPE_MIX_SQL),
     (plans.relation_kinds, plans.RELATION_KINDS_SQL),
     (plans.friendship_reciprocity, plans.FRIENDSHIP_RECIPROCITY_SQL),
+    (plans.visitor_retention, plans.VISITOR_RETENTION_SQL),
 ]
 
 
