@@ -114,6 +114,9 @@ def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], st
     others = [c for c in batch.columns if c not in (key, *rank)]
     best = F.max(F.struct(*rank, *others)).alias("_best")
     merged = cands.groupBy(key).agg(best).select(key, *[F.col("_best")[c].alias(c) for c in (*rank, *others)])
+    if stored is None:
+        replace_partitions(merged, path, part)
+        return
     scratch = _scratch_under(staging)
     merged.write.mode("error").parquet(scratch)
     replace_partitions(spark.read.parquet(scratch), path, part)
@@ -140,12 +143,13 @@ def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging:
     """
     spark = new_rows.sparkSession
     stored = read_if_exists(spark, path)
-    merged = new_rows
-    if stored is not None:
-        kept = (stored.join(new_rows.select(part).distinct(), part, "left_semi")
-                .join(new_rows.select(scope).distinct(), scope, "left_anti")
-                .select(*new_rows.columns))
-        merged = kept.unionByName(new_rows)
+    if stored is None:
+        replace_partitions(new_rows, path, part)
+        return
+    kept = (stored.join(new_rows.select(part).distinct(), part, "left_semi")
+            .join(new_rows.select(scope).distinct(), scope, "left_anti")
+            .select(*new_rows.columns))
+    merged = kept.unionByName(new_rows)
     scratch = _scratch_under(staging)
     merged.write.mode("error").parquet(scratch)
     replace_partitions(spark.read.parquet(scratch), path, part)
