@@ -78,7 +78,7 @@ def start_hourly_visits(visits: DataFrame, clean: str, output: str, checkpoint:
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "visits", "visitors", F.to_date(F.col("w.start")).alias("day"))
                   .withColumn("month", F.trunc("day", "month")))
-        replace_rows(hourly, output, "month", "day", f"{output}/_staging/batch={batch_id:010d}")
+        replace_rows(hourly, output, "month", "day", f"{output}/_staging")
         if on_batch:
             on_batch(batch_id)
 
@@ -150,7 +150,7 @@ def start_landing_ingest(lines: DataFrame, base_visits: DataFrame, visit_table:
                 .withColumn("is_export", F.lit(1))
                 .withColumn("bucket", F.floor(F.col("access_id") / ID_BUCKET)))
         upsert(rows, visit_table, "access_id", "bucket", ["is_export", "src_file", "src_line"],
-               f"{staging}/batch={batch_id:010d}")
+               staging)
         rejected = (landing.quarantine(df, [landing.ACCESS])
                     .withColumn("part", F.pmod(F.xxhash64("file_name"), F.lit(16))))
         insert_new(rejected, quarantine_table, ["file_name", "line_no"], "part")

@@ -96,8 +96,8 @@ def test_purchases_upsert_survives_restarts(spark, folder):
         stream_folder(spark, src, "purchases", 1), f"{run}/t", f"{run}/ck", f"{run}/st", on_batch=cb))
     check(shop.read_purchases(spark.read.parquet(f"{run}/t")), folder, shop_plans.PURCHASES_DEDUP_SQL)
     # every batch removed its own staging copy after the swap
-    assert [d for d in os.listdir(f"{run}/st") if not d.startswith(".")] == [] or \
-        all(os.listdir(os.path.join(f"{run}/st", d)) == [] for d in os.listdir(f"{run}/st"))
+    staging = f"{run}/st"
+    assert not os.path.exists(staging) or os.listdir(staging) == []
 
 
 def test_overspender_alerts_survive_restarts(spark, folder):
