@@ -60,7 +60,7 @@ def _social_inputs(spark, folder):
 
 
 def social_batch_tasks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Questions A-H as the batch driver defines them, each written tab-separated, key first."""
+    """Questions A-H in their batch meanings, each written tab-separated, key first."""
     profiles, friends, visits = _social_inputs(spark, folder)
     out = out_dir or new_run_dir(spark, "social_batch_tasks")
     tasks = [
