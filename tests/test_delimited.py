@@ -51,6 +51,7 @@ def test_read_delimited_headerless_points(spark):
 
 def test_tab_separated_round_trip(spark):
     folder = _scratch() + "/tsv"
+    # made-up profiles for the test
     rows = [(1, "Ada", "Grenada", 1, "chess"), (2, "Bo", None, None, "rowing")]
     df = spark.createDataFrame(rows, schemas.PROFILES)
     write_delimited(df, folder, sep="\t", header=False)
@@ -62,6 +63,7 @@ def test_tab_separated_round_trip(spark):
 
 def test_csv_round_trip_keeps_nulls_spaces_and_line_feeds(spark):
     folder = _scratch() + "/csv"
+    # made-up profiles with awkward text for the test
     rows = [(1, "  padded  ", "", 7, None), (2, "Last, First", "Čeština 日本", None, 'say "hi"\nbye'),
             (3, None, "x;y", 1, "")]
     df = spark.createDataFrame(rows, schemas.PROFILES)

@@ -21,6 +21,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def net(spark):
+    # made-up people, friendships and visits for the test
     profiles = spark.createDataFrame([
         (1, "Ada", "Grenada", 1, "chess"), (2, "Bo", "grenada", 1, "rowing"), (3, "Cy", "France", 33, "pottery"),
         (4, "Di", "Canada", 1, "hiking"), (10, "Ed", "Sweden", 46, "baking")], schemas.PROFILES)
@@ -77,6 +78,7 @@ def test_activity_cutoffs(net):
 
 
 def test_tracing(spark):
+    # made-up attendees for the test
     att = spark.createDataFrame([("p1", "Ada", 1, "sick"), ("p2", "Bo", 1, "not-sick"), ("p3", "Cy", 2, "not-sick"),
                                  ("p4", "Di", 3, "sick"), ("p5", "Ed", 3, "sick")], schemas.ATTENDEES)
     roster, reports = tracing.split_disclosure(att)
@@ -100,6 +102,7 @@ def test_tracing_spellings_and_nulls(spark):
 
 
 def test_purchases(spark):
+    # made-up customers and purchases for the test
     cust = spark.createDataFrame([(1, "Ada", 18, "North St", Decimal("100.00")),
                                   (2, "Bo", 21, "East St", Decimal("50.00")),
                                   (3, "Cy", 22, "West St", Decimal("10.00"))], schemas.CUSTOMERS)
