@@ -14,6 +14,7 @@ JOBS = [
     social.friend_counts, social.popular_people, social.approx_distinct_pages, social.page_visit_quantiles,
     social.top_pages_per_country, social.daily_visits, social.page_report, social.person_activity_summary,
     social.visits_by_nationality, social.mutual_friendships, social.access_type_mix, social.relation_kinds,
+    social.friendship_reciprocity, social.visitor_retention,
     tracing.sick_attendees, tracing.reported_attendees, tracing.attendees_at_sick_tables,
     tracing.others_at_sick_tables, tracing.table_health, tracing.exposed_attendees, tracing.table_sick_rate,
     tracing.latest_reports, purchases.small_purchases, purchases.basket_stats, purchases.basket_stats_exact,
