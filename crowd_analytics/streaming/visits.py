@@ -60,7 +60,8 @@ def start_hourly_visits(visits: DataFrame, clean: str, output: str, checkpoint:
     Each batch first adds its new access ids to the clean visit table
     ``clean`` (see ``start_access_dedup``), then recomputes every hour of the
     days the batch touched from the clean rows of those days only, and
-    replaces those days' rows in ``output`` (partitioned by month). Late and
+    replaces those days' rows in ``output`` (partitioned by year: it holds 24
+    rows a day, so few files are rewritten). Late and
     future-dated rows are counted like any other. A replayed batch recomputes
     the same days from the same clean rows.
     """
@@ -77,8 +78,8 @@ def start_hourly_visits(visits: DataFrame, clean: str, output: str, checkpoint:
                   .agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("by_who").alias("visitors"))
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "visits", "visitors", F.to_date(F.col("w.start")).alias("day"))
-                  .withColumn("month", F.trunc("day", "month")))
-        replace_rows(hourly, output, "month", "day", f"{output}/_staging")
+                  .withColumn("year", F.year("day")))
+        replace_rows(hourly, output, "year", "day", f"{output}/_staging")
         if on_batch:
             on_batch(batch_id)
 
