@@ -8,6 +8,7 @@ batches are drawn.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,33 +20,57 @@ from tokenizers import Tokenizer
 from crowd_analytics.llm.text import hashes_of, portions, prefix_hashes, words_of
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+class WordCoder:
+    """Encodes texts word by word and remembers the words it has seen.
 
+    The tokenizer must not join words across white space.
+    """
 
-def token_ids(tokenizer: Tokenizer, data: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each text followed by ``end``, laid end to end, and their bounds.
+    def __init__(self, tokenizer: Tokenizer, end: int, remembered: int = 1_000_000):
+        self.tokenizer, self.end, self.remembered = tokenizer, end, remembered
+        self.forget()
+
+    def forget(self) -> None:
+        """Start over with the end of a text as word 0."""
+        self.slots: dict[int, int] = {}
+        self.ids = np.full(1, self.end, np.uint32)
+        self.begin, self.size = np.zeros(1, np.int64), np.ones(1, np.int64)
+
+    def learn(self, keys: list[int], words: list[str]) -> None:
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        size = np.fromiter(map(len, coded), np.int64, len(coded))
+        self.slots.update(zip(keys, range(len(self.size), len(self.size) + len(keys))))
+        self.begin = np.r_[self.begin, len(self.ids) + np.cumsum(size) - size]
+        self.size = np.r_[self.size, size]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, size.sum())]
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each text followed by the end, laid end to end, and their bounds."""
+        if len(self.slots) > self.remembered:
+            self.forget()
+        starts, ends, row = words_of(data, bounds)
+        keys, first, word = np.unique(hashes_of(*prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        new = [k for k, key in enumerate(keys) if key not in self.slots]
+        if new:
+            whole = data.tobytes()
+            self.learn([keys[k] for k in new], [whole[a:b].decode() for a, b in zip(
+                starts[first[new]].tolist(), ends[first[new]].tolist())])
+        slot = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[word]
+        n_words = np.bincount(row, minlength=len(bounds) - 1)
+        slot = np.insert(slot, np.cumsum(n_words), 0)
+        length = self.size[slot]
+        at = np.cumsum(length) - length
+        ids = self.ids[np.repeat(self.begin[slot] - at, length) + np.arange(length.sum())]
+        return ids, np.r_[0, np.r_[at, len(ids)][np.cumsum(n_words + 1)]]
 
-    The tokenizer must not join words across white space; then every distinct word is encoded once.
-    """
-    starts, ends, row = words_of(data, bounds)
-    _, first, word = np.unique(hashes_of(*prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
-    whole = data.tobytes()
-    words = [whole[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    coded = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-    size = np.array([len(c) for c in coded] + [1])
-    flat = np.array([i for c in coded for i in c] + [end], np.uint32)
-    # the end of a text is one more word, behind its last one
-    n_words = np.bincount(row, minlength=len(bounds) - 1)
-    word = np.insert(word, np.cumsum(n_words), len(coded))
-    begin = (np.cumsum(size) - size)[word]
-    length = size[word]
-    at = np.cumsum(length) - length
-    ids = flat[np.repeat(begin - at, length) + np.arange(length.sum())]
-    return ids, np.r_[0, np.r_[at, len(ids)][np.cumsum(n_words + 1)]]
+
+@lru_cache(maxsize=2)
+def coder_for(definition: str, end: int) -> WordCoder:
+    """A worker process keeps its coder, with the words it has seen, from task to task."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return WordCoder(tokenizer, end)
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -64,8 +89,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end: int = 2, longest:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches):
+        coder = coder_for(definition, end)
         for rows, data, bounds in portions(batches):
-            ids, cuts = token_ids(load_tokenizer(definition), data, bounds, end)
+            ids, cuts = coder.encode(data, bounds)
             found: list[list] = [[], [], [], [], []]
             for doc_id, first, last in zip(rows.column("doc_id").to_pylist(), cuts[:-1].tolist(), cuts[1:].tolist()):
                 start = 0

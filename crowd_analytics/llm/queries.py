@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm import chunking, exact, language, neardup, packing, secrets, toxicity
+from crowd_analytics.llm import bytebpe, chunking, exact, language, neardup, packing, secrets, toxicity
 from crowd_analytics.llm.text import read_table
 
 
@@ -53,3 +53,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return chunking.compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    ranks = bytebpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    coded = bytebpe.encode_documents(read_table(spark, folder, "documents"), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(bytebpe.as_bytes(F.col("ids"), ranks), 256).alias("ids_sha256"),
+                        F.sha2(bytebpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
