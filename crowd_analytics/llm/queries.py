@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm import bytebpe, chunking, exact, language, neardup, packing, secrets, toxicity
+from crowd_analytics.llm import bytebpe, chunking, exact, language, neardup, packing, scoring, secrets, toxicity
 from crowd_analytics.llm.text import read_table
 
 
@@ -62,3 +62,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(bytebpe.as_bytes(F.col("ids"), ranks), 256).alias("ids_sha256"),
                         F.sha2(bytebpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a model of the corpus that has not seen a tenth of it."""
+    return scoring.held_out_scores(read_table(spark, folder, "documents"))
