@@ -29,12 +29,14 @@ def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
-def requests(block: int, kind: int, keys: np.ndarray, values: np.ndarray, buckets: int) -> Iterator[dict]:
-    """One row per bucket with the sorted distinct ``keys`` that belong to it and their ``values``."""
+def requests(block: int, kind: int, keys: np.ndarray, values: np.ndarray, buckets: int,
+             sent: np.ndarray | None = None) -> Iterator[dict]:
+    """One row per bucket with the sorted ``keys`` that belong to it, or what is ``sent`` in their place, and ``values``."""
+    sent = keys if sent is None else sent
     cuts = np.searchsorted(buckets_of(keys, buckets), np.arange(buckets + 1, dtype=np.uint64))
     for bucket in np.flatnonzero(np.diff(cuts)).tolist():
         own = slice(cuts[bucket], cuts[bucket + 1])
-        yield {"kind": kind, "bucket": bucket, "block": block, "keys": keys[own].tobytes(), "values": values[own].tobytes()}
+        yield {"kind": kind, "bucket": bucket, "block": block, "keys": sent[own].tobytes(), "values": values[own].tobytes()}
 
 
 def answers_of(table: pa.Table, kind: int, dtype: type) -> np.ndarray:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm import bytebpe, chunking, exact, language, neardup, packing, scoring, secrets, toxicity
+from crowd_analytics.llm import bytebpe, chunking, exact, language, neardup, packing, repeats, scoring, secrets, toxicity
 from crowd_analytics.llm.text import read_table
 
 
@@ -67,3 +67,9 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is to a model of the corpus that has not seen a tenth of it."""
     return scoring.held_out_scores(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier documents already hold, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
