@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, answers_of, in_blocks, requests
-from crowd_analytics.llm.text import hashes_of, prefix_hashes, utf8
+from crowd_analytics.llm.text import hashes_of, mix, prefix_hashes, utf8
 
 LENGTH, ANCHOR = 50, 32
 SLACK = LENGTH - ANCHOR  # how far a passage can start before its anchor
@@ -26,17 +26,19 @@ LAST = (1 << 63) - 1
 
 def anchors_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all passages within the texts."""
-    start = np.arange(max(len(data) - ANCHOR + 1, 0))
-    hashes = hashes_of(*prefix_hashes(data), start, start + ANCHOR)
+    if len(data) < LENGTH:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    sums, inverse = prefix_hashes(data)
+    start = np.arange(len(data) - ANCHOR + 1)
+    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(start)])
     # the position makes the first of equal hashes the least
     least = hashes >> np.uint64(32) << np.uint64(32) | start.astype(np.uint64)
     reach = 1
     while reach < SLACK + 1:
         step = min(reach, SLACK + 1 - reach)
-        least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
+        least = np.minimum(least[:-step], least[step:])
         reach += step
-    row = np.searchsorted(bounds, np.arange(len(least)), side="right")
-    whole = bounds[np.minimum(row, len(bounds) - 1)] - np.arange(len(least)) >= LENGTH
+    whole = np.repeat(bounds[1:], np.diff(bounds))[:len(least)] - start[:len(least)] >= LENGTH
     place = np.unique(least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     return place, hashes[place]
 
@@ -126,10 +128,13 @@ def repeated(around: np.ndarray, before: np.ndarray, behind: np.ndarray, owner:
         alike = np.cumsum(shared < LENGTH - k)[fits]
         own = order[fits]
         left = hashes_of(suffixes.sums, suffixes.inverse, start[own] - k, start[own])
-        sort = np.lexsort((owner[own], left, alike))
-        own, alike, left = own[sort], alike[sort], left[sort]
-        new = np.r_[True, (alike[1:] != alike[:-1]) | (left[1:] != left[:-1])][:len(own)]
-        least = owner[own][new][np.cumsum(new) - 1] if len(own) else owner[own]
+        if not len(own):
+            continue
+        passage = mix(left + alike.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25))
+        sort = np.argsort(passage)
+        own, passage = own[sort], passage[sort]
+        new = np.r_[True, passage[1:] != passage[:-1]]
+        least = np.minimum.reduceat(owner[own], np.flatnonzero(new))[np.cumsum(new) - 1]
         found[own] |= (owner[own] > least).astype(np.uint32) << np.uint32(k)
     return found
 

@@ -47,6 +47,9 @@ def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
 
     One row of each bucket also holds its numbers of distinct words, words, and words seen once and twice.
     """
+    # pairs travel as the 32 bits that tell those of a bucket apart; about one in 5,000 is taken for another
+    shift = np.uint64(32 - min(blocks.bit_length() - 1, 31))
+
     def ask(table: pa.Table) -> pa.Table:
         tokens, bounds = tokens_of(table)
         train = np.repeat(table.column("train").to_numpy(), np.diff(bounds))
@@ -54,15 +57,17 @@ def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
         for kind, keys in ((WORDS, tokens), (PAIRS, pairs_of(tokens, bounds))):
             distinct, place = np.unique(keys, return_inverse=True)
             seen = np.bincount(place, train, minlength=len(distinct)).astype(np.uint32)
-            rows += requests(table.column("block")[0].as_py(), kind, distinct, seen, blocks)
+            sent = distinct if kind == WORDS else (distinct >> shift).astype(np.uint32)
+            rows += requests(table.column("block")[0].as_py(), kind, distinct, seen, blocks, sent)
         return pa.Table.from_pylist(rows, REQUEST_SCHEMA)
 
     def count(table: pa.Table) -> pa.Table:
         keys, seen = table.column("keys").to_pylist(), table.column("values").to_pylist()
-        distinct, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-        total = np.bincount(place, np.frombuffer(b"".join(seen), np.uint32), minlength=len(distinct)).astype(np.int64)
-        parts = np.split(total[place], np.cumsum([len(k) // 8 for k in keys])[:-1])
         words = table.column("kind")[0].as_py() == WORDS
+        kind = np.dtype(np.uint64 if words else np.uint32)
+        distinct, place = np.unique(np.frombuffer(b"".join(keys), kind), return_inverse=True)
+        total = np.bincount(place, np.frombuffer(b"".join(seen), np.uint32), minlength=len(distinct)).astype(np.int64)
+        parts = np.split(total[place], np.cumsum([len(k) // kind.itemsize for k in keys])[:-1])
         sums = [(total > 0).sum(), total.sum(), (total == 1).sum(), (total == 2).sum()]
         first = np.arange(len(keys)) == 0
         return pa.table({

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +81,17 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums of ``byte * BASE**position`` modulo 2**64, and the inverse powers that shift them to position 0."""
-    powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(data), BASE, np.uint64)])
-    inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(data), INVERSE, np.uint64)])
+    powers, inverse = (p[:len(data) + 1] for p in powers_of(1 << max(len(data), 1).bit_length()))
     return np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])], inverse
 
 
+@lru_cache(maxsize=1)
+def powers_of(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n + 1 powers of ``BASE`` and of its inverse modulo 2**64."""
+    powers = (np.r_[np.uint64(1), np.full(n, factor, np.uint64)] for factor in (BASE, INVERSE))
+    return tuple(np.multiply.accumulate(p) for p in powers)
+
+
 def hashes_of(sums: np.ndarray, inverse: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Well mixed 64-bit hash of each byte range; equal ranges have equal hashes wherever they lie."""
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
