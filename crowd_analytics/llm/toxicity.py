@@ -59,22 +59,25 @@ def subwords(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(grams), np.concatenate(places), rows
 
 
-def passage_logits(weight: np.ndarray, bias: float, gram: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
-    size = np.bincount(place, minlength=n)
-    return np.bincount(place, weight[gram], minlength=n) / np.maximum(size, 1) + bias
-
-
 @dataclass
 class ToxicityModel:
-    """``weight`` is each bucket's embedding times the difference of the softmax columns."""
+    """``weight`` is each bucket's embedding times the difference of the softmax columns; ``prior`` stands in for
+    passages without n-grams."""
 
     weight: np.ndarray
     bias: float
+    prior: float
+
+    def logits(self, gram: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+        """The logit of each of ``n`` passages."""
+        size = np.bincount(place, minlength=n)
+        mean = np.bincount(place, self.weight[gram], minlength=n) / np.maximum(size, 1)
+        return np.where(size > 0, mean + self.bias, self.prior)
 
     def worst(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The logit of each text's most toxic passage, and that passage's n-grams."""
         gram, place, rows = subwords(data, bounds)
-        logits = passage_logits(self.weight, self.bias, gram, place, len(rows))
+        logits = self.logits(gram, place, len(rows))
         last = np.searchsorted(rows, np.arange(len(bounds) - 1), side="right") - 1
         best = np.lexsort((logits, rows))[last]
         chosen = np.zeros(len(rows), bool)
@@ -85,7 +88,7 @@ class ToxicityModel:
 
     def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         gram, place, rows = subwords(data, bounds)
-        logits = passage_logits(self.weight, self.bias, gram, place, len(rows))
+        logits = self.logits(gram, place, len(rows))
         first = np.searchsorted(rows, np.arange(len(bounds) - 1))
         return 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(logits, first), -30, 30)))
 
@@ -93,15 +96,15 @@ class ToxicityModel:
 class Trainer:
     """Embeddings and softmax columns, trained together with Adam; a text counts by its most toxic passage."""
 
-    def __init__(self, width: int = 8, rate: float = 0.05):
+    def __init__(self, prior: float, width: int = 8, rate: float = 0.05):
         draw = np.random.default_rng(0)
         self.params = [draw.normal(0, 0.1, (BUCKETS, width)), draw.normal(0, 0.1, (width, 2)), np.zeros(2)]
         self.moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self.params]
-        self.rate, self.steps = rate, 0
+        self.prior, self.rate, self.steps = prior, rate, 0
 
     def model(self) -> ToxicityModel:
         embed, soft, bias = self.params
-        return ToxicityModel(embed @ (soft[:, 1] - soft[:, 0]), float(bias[1] - bias[0]))
+        return ToxicityModel(embed @ (soft[:, 1] - soft[:, 0]), float(bias[1] - bias[0]), self.prior)
 
     def fit(self, passages: list[np.ndarray], text: np.ndarray, labels: np.ndarray, steps: int) -> None:
         """``passages`` holds n-grams, ``text`` the text of each passage, ``labels`` 0 or 1 per text."""
@@ -110,7 +113,7 @@ class Trainer:
         last = np.cumsum(np.bincount(text, minlength=len(labels))) - 1
         for _ in range(steps):
             now = self.model()
-            logit = passage_logits(now.weight, now.bias, gram, place, len(passages))
+            logit = now.logits(gram, place, len(passages))
             best = np.lexsort((logit, text))[last]
             error = (1 / (1 + np.exp(-np.clip(logit[best], -30, 30))) - labels) / len(labels)
             chosen = np.full(len(passages), -1)
@@ -166,9 +169,9 @@ def train_on(sample: DataFrame, rounds: int) -> ToxicityModel:
     texts = found[:, BUCKETS]
     prior = float(np.log((texts[1] + 0.5) / (texts[0] + 0.5)))
     if not texts.all():
-        return ToxicityModel(np.zeros(BUCKETS), prior)
+        return ToxicityModel(np.zeros(BUCKETS), prior, prior)
     rates = np.log((found[:, :BUCKETS] + 0.5) / (texts[:, None] + 1))
-    model, trainer = ToxicityModel(rates[1] - rates[0], prior), Trainer()
+    model, trainer = ToxicityModel(rates[1] - rates[0], prior, prior), Trainer(prior)
     passages, text, labels = [], [], {}
     for _ in range(rounds):
         def worst(batches, model=model):
