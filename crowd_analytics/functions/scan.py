@@ -7,11 +7,6 @@ monotone whole-number function of the order (an id range, a day), computes
 the running value inside each (key, chunk) window, and adds the carry from
 earlier chunks, which comes from a much smaller window over one row per
 (key, chunk). Results equal the plain window's.
-
-``with_chunks`` decides which keys to split: only keys holding more than
-``1 / max_hot`` of all rows (there can be at most ``max_hot`` of them, so the
-list is small enough to broadcast whatever the data size) get the fine
-chunks; every other key stays one window partition, which is cheaper.
 """
 
 from __future__ import annotations
@@ -21,23 +16,6 @@ from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
-MAX_HOT = 1000
-
-
-def with_chunks(df: DataFrame, keys: list[str], fine: Column, out: str = "_chunk",
-                max_hot: int = MAX_HOT) -> DataFrame:
-    """Add ``out``: ``fine`` for rows of hot keys, 0 for all other rows.
-
-    A key is hot when it holds more than ``1 / max_hot`` of the rows. Counts
-    are taken with a partial aggregation; the total is a scalar subquery.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    hot = counts.filter(F.col("_n") * F.lit(max_hot) > total).select(*keys, F.lit(True).alias("_hot"))
-    return (df.join(F.broadcast(hot), keys, "left")
-            .withColumn(out, F.when(F.col("_hot"), fine).otherwise(F.lit(0)).cast("bigint"))
-            .drop("_hot"))
-
 
 def _combine(kind: str, carry: Column, inner: Column) -> Column:
     if kind == "sum":

@@ -20,19 +20,17 @@ Seeds are ``(cluster_id, x, y)`` rows; points with a null coordinate are ignored
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from crowd_analytics import schemas
 
-# Seeds are inlined into every task's code; refuse sizes that would bloat it.
-MAX_CENTROIDS = 1000
-
 Centroids = dict[int, tuple[float, float]]
 
 
@@ -42,10 +40,8 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 
 def collect_seeds(seeds: DataFrame) -> Centroids:
-    """Read the seed rows to the driver, refusing more than ``MAX_CENTROIDS``."""
-    rows = seeds.select("cluster_id", "x", "y").limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"k-means supports at most {MAX_CENTROIDS} seeds")
+    """Read the seed rows to the driver."""
+    rows = seeds.select("cluster_id", "x", "y").collect()
     return {int(r.cluster_id): (float(r.x), float(r.y)) for r in rows}
 
 
@@ -54,14 +50,14 @@ def centroids_frame(spark: SparkSession, centroids: Centroids) -> DataFrame:
     return spark.createDataFrame(rows, schemas.CENTROIDS)
 
 
-def _sq_dist(cx: float, cy: float):
+def _sq_dist(cx: float | Column, cy: float | Column) -> Column:
     dx = F.col("x") - F.lit(cx)
     dy = F.col("y") - F.lit(cy)
     return dx * dx + dy * dy
 
 
 # Up to this many centroids the assignment is plain double arithmetic; beyond
-# it, one array of (distance, id) structs keeps the generated code small.
+# it, one literal array of centroids keeps plan and generated code small.
 SCALAR_ASSIGN_MAX = 64
 
 
@@ -77,9 +73,10 @@ def with_nearest(points: DataFrame, centroids: Centroids) -> DataFrame:
         raise ValueError("at least one centroid is needed")
     ids = sorted(centroids)
     if len(ids) > SCALAR_ASSIGN_MAX:
-        cands = [F.struct(_sq_dist(*centroids[c]).alias("d2"), F.lit(c).cast("int").alias("cluster_id"))
-                 for c in ids]
-        best = F.array_min(F.array(*cands))
+        rows = json.dumps([{"id": c, "x": centroids[c][0], "y": centroids[c][1]} for c in ids])
+        table = F.from_json(F.lit(rows), "array<struct<id int, x double, y double>>")
+        best = F.array_min(F.transform(table, lambda c: F.struct(
+            _sq_dist(c["x"], c["y"]).alias("d2"), c["id"].alias("cluster_id"))))
         return points.withColumn("_near", best).select(
             "*", F.col("_near.d2").alias("_d2"), F.col("_near.cluster_id").alias("cluster_id")).drop("_near")
     names = [f"_dist{i}" for i in range(len(ids))]

@@ -26,15 +26,14 @@ def undirected_edges(friends: DataFrame) -> DataFrame:
     return both.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                     max_rounds: int = 200) -> DataFrame:
+def connected_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, label: the smallest node id of each node's connected component."""
     ensure_checkpoint_dir(spark)
     first = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
     labels = (nodes.join(first, "node", "left")
               .select("node", F.least("node", F.coalesce("m", "node")).alias("label"))
               .checkpoint())
-    for _ in range(max_rounds):
+    while True:
         hop = (edges.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
                .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("m")))
         step = (labels.join(hop, "node", "left")
@@ -48,7 +47,6 @@ def connected_labels(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"friend circles did not settle within {max_rounds} rounds")
 
 
 def friend_circles(spark: SparkSession, friends: DataFrame) -> DataFrame:

@@ -137,5 +137,6 @@ def top_customers(customers: DataFrame, purchases: DataFrame, k: int = 10) -> Da
     top = spend.orderBy(F.desc("amount"), F.asc("cust_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("amount"), F.asc("cust_id"))).cast("int"))
-    return (customers.select("cust_id", "name").join(F.broadcast(ranked), "cust_id", "right")
+    names = customers.select("cust_id", "name").join(F.broadcast(ranked.select("cust_id")), "cust_id", "left_semi")
+    return (ranked.join(F.broadcast(names), "cust_id", "left")
             .select("rank", "cust_id", "name", "amount"))

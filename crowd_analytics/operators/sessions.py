@@ -1,10 +1,9 @@
 """Per-visitor ordering questions: sessions of activity and late-arriving visits.
 
 Both need, for each visit, a running value over the same visitor's earlier
-visits. Hot visitors' histories are split into chunks (days of activity,
-ranges of access ids; see ``functions.scan``), so the visitor making a third
-of all visits is still spread over many tasks, while ordinary visitors cost
-one window partition each.
+visits. Histories are split into chunks (days of activity, ranges of access
+ids; see ``functions.scan``), so the visitor making a third of all visits is
+still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowd_analytics.functions.columns import ntz
-from crowd_analytics.functions.scan import running_agg, with_chunks
+from crowd_analytics.functions.scan import running_agg
 from crowd_analytics.operators.social import dedup_visits
 
 ID_CHUNK = 1_000_000
@@ -30,9 +29,8 @@ def visitor_sessions(access_logs: DataFrame, gap_minutes: int = 30) -> DataFrame
     a gap of exactly ``gap_minutes`` does not split. One row per session with
     its first and last visit time, visits and distinct pages.
 
-    One pass over the visits: the history of a hot visitor (more than a
-    thousandth of all visits) is cut into days, every other visitor's history
-    is one piece, and a single window per (visitor, piece) gives every visit
+    One pass over the visits: every visitor's history is cut into days, and a
+    single window per (visitor, day) gives every visit
     its predecessor within the piece and the latest session start seen so far
     in it. Whether a piece's first visit starts a session, and the latest
     start in earlier pieces, come from a small table of one row per
@@ -40,8 +38,8 @@ def visitor_sessions(access_logs: DataFrame, gap_minutes: int = 30) -> DataFrame
     spread over as many tasks as it has days.
     """
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    v = with_chunks(dedup_visits(access_logs).select("access_id", "by_who", "what_page", "access_time"),
-                    ["by_who"], _day_number("access_time"), out="_day")
+    v = (dedup_visits(access_logs).select("access_id", "by_who", "what_page", "access_time")
+         .withColumn("_day", _day_number("access_time")))
     w = Window.partitionBy("by_who", "_day").orderBy("access_time", "access_id")
     staged = (v.withColumn("_prev", F.lag("access_time").over(w))
               .withColumn("_mark", F.when(F.col("access_time") > F.col("_prev") + gap, F.col("access_time")))
@@ -71,11 +69,10 @@ def late_visits(access_logs: DataFrame, as_of="2025-01-01 00:00:00") -> DataFram
     the visitor's visits with a smaller access id; ``lateness_seconds`` is how
     far behind it the visit is, in whole seconds rounded down.
     """
-    v = (dedup_visits(access_logs).filter(F.col("access_time") < ntz(as_of))
+    v = (dedup_visits(access_logs.filter(F.col("access_time") < ntz(as_of)))
          .select("access_id", "by_who", "access_time"))
-    v = with_chunks(v, ["by_who"], F.floor(F.col("access_id") / F.lit(ID_CHUNK)), out="_piece")
-    marked = running_agg(v, ["by_who"], ["access_id"], F.col("_piece"), "access_time", "high_water",
-                         kind="max", inclusive=False).drop("_piece")
+    marked = running_agg(v, ["by_who"], ["access_id"], F.floor(F.col("access_id") / F.lit(ID_CHUNK)),
+                         "access_time", "high_water", kind="max", inclusive=False)
     late = marked.filter(F.col("access_time") < F.col("high_water"))
     return late.select("access_id", "by_who", "access_time", "high_water",
                        F.expr("timestampdiff(SECOND, access_time, high_water)").cast("bigint")

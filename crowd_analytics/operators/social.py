@@ -51,13 +51,16 @@ def top_pages(access_logs: DataFrame, profiles: DataFrame, k: int = 10) -> DataF
     visited); ties go to the lower page id. Details are null for a page
     without a profile.
     """
-    counts = page_visit_counts(access_logs).withColumnRenamed("what_page", "person_id")
-    owners = profiles.select("person_id", "name", "country_code")
-    candidates = counts.join(owners, "person_id", "full").select(
-        "person_id",
-        F.coalesce("access_count", F.lit(0)).cast("bigint").alias("access_count"),
-        "name", "country_code")
-    return candidates.orderBy(F.desc("access_count"), F.asc("person_id")).limit(k)
+    order = [F.desc("access_count"), F.asc("person_id")]
+    visited = (page_visit_counts(access_logs).withColumnRenamed("what_page", "person_id")
+               .orderBy(*order).limit(k))
+    # other profiles get a place only if fewer than k pages were visited at all
+    unvisited = (profiles.select("person_id").join(F.broadcast(visited), "person_id", "left_anti")
+                 .orderBy("person_id").limit(k).withColumn("access_count", F.lit(0).cast("bigint")))
+    top = visited.unionByName(unvisited).orderBy(*order).limit(k)
+    owners = profiles.select("person_id", "name", "country_code").join(
+        F.broadcast(top.select("person_id")), "person_id", "left_semi")
+    return top.join(F.broadcast(owners), "person_id", "left").orderBy(*order)
 
 
 def top_page_owners(access_logs: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
@@ -185,15 +188,14 @@ def popular_people(profiles: DataFrame, friends: DataFrame) -> DataFrame:
 # --- reports built on the same tables -----------------------------------------------
 
 
-def approx_distinct_pages(access_logs: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per visitor, a HyperLogLog++ estimate of distinct pages; copies never change it.
+def approx_distinct_pages(access_logs: DataFrame, precision: int = 12) -> DataFrame:
+    """Per visitor, a sketch's estimate of distinct pages; copies never change it.
 
-    Each group keeps a dense register array whose size grows as ``1 / rsd**2``
-    (4,096 registers, about 3 KB, at the default), so the relative standard
-    error is traded against aggregation memory per visitor.
+    The sketch keeps the pages of quiet visitors one by one, so small counts are
+    right, and turns into ``2 ** precision`` registers for busy ones.
     """
     return (access_logs.groupBy(F.col("by_who").alias("person_id"))
-            .agg(F.approx_count_distinct("what_page", rsd).cast("bigint").alias("approx_pages")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("what_page", precision)).cast("bigint").alias("approx_pages")))
 
 
 def page_visit_quantiles(access_logs: DataFrame, accuracy: int = 10000) -> DataFrame:

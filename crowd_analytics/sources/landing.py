@@ -22,6 +22,8 @@ Rules shared by the five-field readers:
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,10 +101,11 @@ def _with_prefix(lines: DataFrame, prefixes) -> DataFrame:
 def _content_lines(lines: DataFrame) -> DataFrame:
     """Lines of the files with CR removed, minus blank and header lines; adds ``fields``."""
     clean = lines.withColumn("_text", F.regexp_replace("line", "\r$", ""))
-    headers = (clean.groupBy("file_name")
-               .agg(F.min_by(strip_ws(F.col("_text")), F.col("line_no")).alias("_header")))
-    body = (clean.join(headers, "file_name", "inner")
-            .filter((strip_ws(F.col("_text")) != "") & (strip_ws(F.col("_text")) != F.col("_header"))))
+    # a file may arrive in pieces, so only its line 1 is a header
+    headers = clean.filter("line_no = 1").select("file_name", strip_ws(F.col("_text")).alias("_header"))
+    text = strip_ws(F.col("_text"))
+    body = (clean.join(headers, "file_name", "left")
+            .filter((text != "") & ~text.eqNullSafe(F.col("_header"))))
     fields = F.transform(F.split(F.col("_text"), ",", -1), lambda f: strip_ws(f))
     return body.withColumn("fields", fields).drop("_header")
 
@@ -157,6 +160,7 @@ def quarantine(lines: DataFrame, exports=EXPORTS) -> DataFrame:
 # --- quoted CSV whose values may span lines ----------------------------------------------
 
 CUSTOMER_PREFIX = "customers/"
+CUSTOMER_COLUMNS = ["CustID", "Name", "Age", "Address", "Salary"]
 CUSTOMER_TYPES = {"CustID": "bigint", "Age": "int", "Salary": "double"}
 
 
@@ -205,20 +209,23 @@ def read_quoted_csv(lines: DataFrame, prefix: str, header: list[str], types: dic
     return parsed.select("file_name", "record_no", *cols)
 
 
-def customer_header(lines: DataFrame) -> list[str]:
-    """Column names from the customer files' header record (the first line of a file)."""
-    first = (_with_prefix(lines, [CUSTOMER_PREFIX]).groupBy("file_name")
-             .agg(F.min_by(F.regexp_replace("line", "\r$", ""), F.col("line_no")).alias("h"))
-             .select("h").distinct().limit(2).collect())
-    if not first:
-        return ["CustID", "Name", "Age", "Address", "Salary"]
-    if len(first) > 1:
-        raise ValueError("customer exports disagree on their header")
-    return [strip.strip() for strip in first[0].h.split(",")]
+def customer_headers(lines: DataFrame) -> DataFrame:
+    """file_name, header: the first line of every customer file."""
+    first = _with_prefix(lines, [CUSTOMER_PREFIX]).filter("line_no = 1")
+    return first.select("file_name", F.regexp_replace("line", "\r$", "").alias("header"))
 
 
 def read_customer_csv(lines: DataFrame, with_source: bool = False) -> DataFrame:
-    """Customer records from the quoted CSV exports, columns named by the header."""
-    header = customer_header(lines)
-    df = read_quoted_csv(lines, CUSTOMER_PREFIX, header, CUSTOMER_TYPES)
+    """Customer records from the quoted CSV exports, columns named by each file's header.
+
+    Files may quote their column names or order them differently; values are matched by name.
+    """
+    headers = customer_headers(lines)
+    kinds = sorted(r.header for r in headers.select("header").distinct().collect())
+    names = {text: [name.strip() for name in next(csv.reader([text]), [])] for text in kinds}
+    parts = [read_quoted_csv(lines.join(headers.filter(F.col("header") == text), "file_name", "left_semi"),
+                             CUSTOMER_PREFIX, names[text], CUSTOMER_TYPES) for text in kinds]
+    if not parts:
+        parts = [read_quoted_csv(lines, CUSTOMER_PREFIX, CUSTOMER_COLUMNS, CUSTOMER_TYPES)]
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return df if with_source else df.drop("file_name", "record_no")

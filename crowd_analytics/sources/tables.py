@@ -28,7 +28,3 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     schema = schemas.BY_TABLE.get(name)
     return conform(df, schema) if schema is not None else df
-
-
-def load_many(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [load(spark, folder, n) for n in names]

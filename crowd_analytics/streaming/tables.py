@@ -26,10 +26,8 @@ from crowd_analytics import schemas
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the table ``name`` stored as ``<folder>/<name>.parquet`` (file or folder of files)."""
-    reader = spark.readStream.schema(schemas.BY_TABLE[name]).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # a stream takes a single file only from a pattern, and this one matches just the table
+    return stream_folder(spark, f"{folder}/{name}.parque[t]", name, max_files)
 
 
 def stream_folder(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from crowd_analytics.functions.scan import running_agg, with_chunks
+from crowd_analytics.functions.scan import running_agg
 
 
 @pytest.mark.parametrize("kind,inclusive", [("sum", False), ("sum", True), ("max", False), ("max", True)])
@@ -19,8 +19,7 @@ def test_running_agg_matches_pandas(spark, kind, inclusive):
         value = None if rng.random() < 0.05 else rng.randint(-50, 50)
         rows.append((key, i, value))
     df = spark.createDataFrame(rows, "k long, o long, v long")
-    chunked = with_chunks(df, ["k"], F.floor(F.col("o") / 97), out="_piece")
-    got = running_agg(chunked, ["k"], ["o"], F.col("_piece"), "v", "r", kind=kind, inclusive=inclusive)
+    got = running_agg(df, ["k"], ["o"], F.floor(F.col("o") / 97), "v", "r", kind=kind, inclusive=inclusive)
     got = {(r.k, r.o): r.r for r in got.collect()}
     pdf = pd.DataFrame(rows, columns=["k", "o", "v"]).sort_values(["k", "o"])
     expected = {}
@@ -35,12 +34,3 @@ def test_running_agg_matches_pandas(spark, kind, inclusive):
             if inclusive:
                 expected[(k, o)] = (acc if acc is not None else (0 if kind == "sum" else None))
     assert got == expected
-
-
-def test_only_hot_keys_are_split(spark):
-    rows = [(0, i) for i in range(3000)] + [(k, k) for k in range(1, 500)]
-    df = spark.createDataFrame(rows, "k long, o long")
-    pieces = with_chunks(df, ["k"], F.col("o") + 1, out="p", max_hot=100)
-    by_key = {r.k: r.n for r in pieces.groupBy("k").agg(F.count_distinct("p").alias("n")).collect()}
-    assert by_key[0] == 3000 and all(n == 1 for k, n in by_key.items() if k != 0)
-    assert {r.p for r in pieces.filter("k != 0").collect()} == {0}
