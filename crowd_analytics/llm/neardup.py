@@ -6,7 +6,7 @@ into chunks. If two signatures differ in fewer than ``chunks * (errors + 1)`` co
 most ``errors`` differences, so both documents share a key that leaves those codes out. All pairs within
 that distance therefore meet, and every link is confirmed on the full shingle sets.
 
-Documents with equal sets are one node. In a bucket all nodes are first compared with one of them; only
+Documents with equal sets are one node. In a bucket all nodes are first compared with the most typical one; only
 nodes that this leaves in different components are then compared with each other. A bucket of thousands
 of copies thus costs thousands of comparisons, not millions, and no link between components is lost.
 """
@@ -166,10 +166,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.min("doc_id").alias("node"), F.max("keys").alias("keys"), F.max("signature").alias("signature"))
     places = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
     fits = within(F.col("n"), F.col("hub_n"), percent)
-    hubs = places.groupBy("key").agg(F.min(F.struct("node", "n")).alias("hub"), F.count(F.lit(1)).alias("members"))
-    met = places.join(hubs.filter("members > 1"), "key").select(
-        "key", "node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"), "members").checkpoint()
-    first = met.filter((F.col("node") != F.col("hub")) & fits).select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    sizes = places.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    shared = places.join(sizes, "key").checkpoint()
+    # the text that others were copied from shares most keys with them, so it links most of a bucket at once
+    weight = shared.groupBy("node").agg(F.sum("members").alias("weight"))
+    hubs = shared.join(weight, "node").groupBy("key").agg(
+        F.max(F.struct("weight", (-F.col("node")).alias("order"), "n")).alias("hub"))
+    met = shared.join(hubs, "key").select(
+        "key", "node", "n", (-F.col("hub.order")).alias("hub"), F.col("hub.n").alias("hub_n"), "members").checkpoint()
+    first = met.filter((F.col("node") != F.col("hub")) & fits).select(
+        F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
     edges = confirmed(first.distinct(), docs, percent).checkpoint()
     labels = components(edges)
     edges = edges.union(confirmed(across(met.filter("members > 2"), nodes.select("node", "signature"), labels, percent), docs, percent))
