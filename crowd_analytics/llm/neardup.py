@@ -6,9 +6,11 @@ into chunks. If two signatures differ in fewer than ``chunks * (errors + 1)`` co
 most ``errors`` differences, so both documents share a key that leaves those codes out. All pairs within
 that distance therefore meet, and every link is confirmed on the full shingle sets.
 
-Documents with equal sets are one node. In a bucket all nodes are first compared with the most typical one; only
-nodes that this leaves in different components are then compared with each other. A bucket of thousands
-of copies thus costs thousands of comparisons, not millions, and no link between components is lost.
+Documents with equal sets are one node. In a bucket all nodes are first compared with the most typical one, its
+hub; only nodes that this leaves in different components are then compared with each other. In a large bucket
+they must also share some rare shingle that sets both apart from the hub, since two sets that are far from
+the hub can only be close to each other if they differ from it alike. A bucket of thousands of copies thus
+costs thousands of comparisons, not millions, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowd_analytics.llm.text import LOWER, hashes_of, mix, portions, prefix_hashes, words_of
@@ -29,6 +31,8 @@ SHINGLE = 5
 CHUNKS, CODES_PER_CHUNK, ERRORS = 6, 4, 1
 # One bit of each of 256 codes confirms that two signatures are close before texts are compared.
 BITS = 256
+# Up to this many nodes, all pairs of a bucket are fewer than the shingles it would take to avoid them.
+SMALL_BUCKET = 64
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,12 +134,17 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "node long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets overlap by ``percent`` of their union."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def sets_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """node, shingles: the whole set of every document in the first two columns of ``pairs``."""
+    nodes = pairs.select(F.explode(F.array(*pairs.columns[:2])).alias("node")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
         nodes, F.col("doc_id") == F.col("node"), "left_semi").dropDuplicates(["doc_id"])
-    sets = full_sets(texts).checkpoint()
+    return full_sets(texts).checkpoint()
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets overlap by ``percent`` of their union."""
+    sets = sets_of(pairs, docs)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -178,7 +187,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
     edges = confirmed(first.distinct(), docs, percent).checkpoint()
     labels = components(edges)
-    edges = edges.union(confirmed(across(met.filter("members > 2"), nodes.select("node", "signature"), labels, percent), docs, percent))
+    mixed = in_mixed_buckets(met.filter("members > 2"), labels).checkpoint()
+    small = across(mixed.filter(F.col("members") <= SMALL_BUCKET), nodes.select("node", "signature"), percent)
+    large = apart_alike(mixed.filter(F.col("members") > SMALL_BUCKET), docs, percent)
+    edges = edges.union(confirmed(small.union(large).distinct().checkpoint(), docs, percent))
     labels = components(edges)
     same_set = rows.join(nodes.select("node", *alike), alike, "left").select(
         "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
@@ -192,27 +204,60 @@ def within(n: Column, m: Column, percent: int) -> Column:
     return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
-def across(met: DataFrame, signed: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def in_mixed_buckets(met: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes, but for hubs, of buckets that hold several components, with their own (label) and the largest (main)."""
+    placed = met.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    per_label = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("size"))
+    mixed = per_label.groupBy("key").agg(
+        F.max(F.struct("size", "label")).alias("main"), F.count(F.lit(1)).alias("labels")).filter("labels > 1")
+    return placed.filter("node != hub").join(mixed.select("key", F.col("main.label").alias("main")), "key")
+
+
+def across(mixed: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Pairs within the signature distance that share a bucket but not a component.
 
     Each smaller component's nodes meet all others, so a bucket that is mostly one component stays cheap.
-
-    Pairs with the bucket's hub are left out, since those have been compared.
     """
-    placed = met.join(labels, "node", "left").select(
-        "key", "node", "n", "hub", F.coalesce("label", "node").alias("label"))
-    per_label = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("size"))
-    mixed = per_label.groupBy("key").agg(
-        F.max(F.struct("size", "label")).alias("main"), F.count(F.lit(1)).alias("labels")).filter("labels > 1")
-    mixed = mixed.select("key", F.col("main.label").alias("main"))
-    rest = placed.filter("node != hub").join(mixed, "key").join(signed, "node")
+    rest = mixed.join(signed, "node")
     minor = rest.filter("label != main").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"),
                                                 F.col("signature").alias("signature_a"))
     other = rest.select("key", F.col("node").alias("b"), "n", "label", "main", "signature")
     different = (F.col("label_a") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("b")))
     near = distance("signature_a", "signature") <= farthest(percent)
     pairs = minor.join(other, "key").filter(different & within(F.col("n_a"), F.col("n"), percent) & near)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def apart_alike(mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs with one hub but different components that differ from the hub alike, as all linked pairs do.
+
+    Sets of n and m shingles are linked if at most ``slack * (n + m)`` shingles are in only one of them. Let
+    a and b differ from the hub in d_a and d_b shingles. Then a and b differ in d_a + d_b less twice the
+    differences they share, so a link takes ``(d_a + d_b - slack * (n + m)) / 2`` shared ones. One node of
+    each pair is not linked with the hub, which makes that more than zero. With the rarest differences
+    first, the first shared one must come early enough in both lists to leave room for the others.
+    """
+    slack = (100 - percent) / (100 + percent)
+    placed = mixed.select("hub", "node", "label", "n", "hub_n").distinct().checkpoint()
+    sets = sets_of(placed, docs)
+    known = placed.join(sets.withColumnRenamed("shingles", "own"), "node").join(
+        sets.select(F.col("node").alias("hub"), F.col("shingles").alias("typical")), "hub")
+    differences = F.concat(F.array_except("own", "typical"), F.array_except("typical", "own"))
+    single = known.select("hub", "node", "label", "n", "hub_n", differences.alias("items")).select(
+        "*", F.size("items").alias("d"), F.explode("items").alias("item")).drop("items").checkpoint()
+    often = single.groupBy("hub", "item").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
+    own = Window.partitionBy("hub", "node")
+    # differences that no other node has come first and need no row
+    rank = F.col("d") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("often", "item"))
+    ranked = single.join(often, ["hub", "item"]).withColumn("rank", rank).checkpoint()
+    early = ranked.filter(F.col("rank") <= (F.col("d") + slack * (F.col("n") - F.col("hub_n"))) / 2 + 1.001)
+    far = ranked.filter(F.col("d") > slack * (F.col("n") + F.col("hub_n")))
+    a, b = early.alias("a"), far.alias("b")
+    needed = (F.col("a.d") + F.col("b.d") - slack * (F.col("a.n") + F.col("b.n"))) / 2 - 1.001
+    pairs = a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.item") == F.col("b.item"))
+                   & (F.col("a.label") != F.col("b.label")) & within(F.col("a.n"), F.col("b.n"), percent)
+                   & (F.col("a.rank") <= F.col("a.d") - needed) & (F.col("b.rank") <= F.col("b.d") - needed))
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:

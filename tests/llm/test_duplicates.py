@@ -1,12 +1,13 @@
 """Copies, near copies, repeated passages and fingerprints against brute force."""
 
 import hashlib
+import random
 import re
 
 import pytest
 
 from crowd_analytics.llm import chunking, exact, neardup, repeats
-from tests.llm.samples import by_id, documents
+from tests.llm.samples import by_id, documents, sentence
 
 OPERATORS = [exact.exact_duplicates, neardup.near_duplicates, repeats.remove_repeats, chunking.compare_with_edits]
 
@@ -34,24 +35,47 @@ def test_fingerprints_combine():
     assert whole.join(whole.of(data[:300]), whole.of(data[300:]), 700) == whole.of(data)
 
 
-def test_near_duplicates(spark):
-    docs = documents(spark)
+def linked_groups(docs) -> tuple[dict, dict]:
+    """Shingle sets and smallest reachable ids by comparing every pair."""
     sets = {}
     for r in docs.collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
         sets[r.doc_id] = {tuple(words[k:k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
-    rows = by_id(neardup.near_duplicates(docs).collect())
-    reach = {i: i for i in sets}
     ids = sorted(i for i in sets if i is not None)
-    for _ in ids:
-        for i in ids:
-            for j in ids:
-                if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                    reach[i] = reach[j] = min(reach[i], reach[j])
+    links = [(i, j) for i in ids for j in ids if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    reach, before = {i: i for i in sets}, None
+    while before != reach:
+        before = dict(reach)
+        for i, j in links:
+            reach[i] = reach[j] = min(reach[i], reach[j])
+    return sets, reach
+
+
+def test_near_duplicates(spark):
+    docs = documents(spark)
+    sets, reach = linked_groups(docs)
+    rows = by_id(neardup.near_duplicates(docs).collect())
     assert {i: r.component_id for i, r in rows.items()} == reach
     assert all(rows[i].n_shingles == len(sets[i]) for i in sets)
 
 
+@pytest.mark.parametrize("small", [2, 64])
+def test_large_groups_of_loose_copies(spark, monkeypatch, small):
+    """Copies of a text that is gone: most are too far from each other, some are linked in pairs and chains."""
+    monkeypatch.setattr(neardup, "SMALL_BUCKET", small)
+    draw = random.Random(5)
+    base, rows = sentence(draw, 300).split(), []
+    for k in range(150):
+        words = list(rows[draw.randrange(len(rows))].split()) if k % 4 == 3 else list(base)
+        for _ in range(draw.randint(3, 5)):
+            words[draw.randrange(len(words))] = f"edit{draw.randrange(10**9)}"
+        rows.append(" ".join(words[draw.randint(0, 9):]))
+    docs = documents(spark, rows)
+    _, reach = linked_groups(docs)
+    assert 10 < len(set(reach.values())) < 140
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()} == reach
+
+
 def test_kept_rows_keep_their_columns(spark):
     docs = documents(spark)
     for stage in (exact.keep_first_copies, neardup.keep_one_of_each):
