@@ -182,14 +182,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     hubs = shared.join(weight, "node").groupBy("key").agg(
         F.max(F.struct("weight", (-F.col("node")).alias("order"), "n")).alias("hub"))
     met = shared.join(hubs, "key").select(
-        "key", "node", "n", (-F.col("hub.order")).alias("hub"), F.col("hub.n").alias("hub_n"), "members").checkpoint()
+        "key", "node", "n", (-F.col("hub.order")).alias("hub"), F.col("hub.n").alias("hub_n"), "hub.weight", "members").checkpoint()
     first = met.filter((F.col("node") != F.col("hub")) & fits).select(
         F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
     edges = confirmed(first.distinct(), docs, percent).checkpoint()
     labels = components(edges)
     mixed = in_mixed_buckets(met.filter("members > 2"), labels).checkpoint()
     small = across(mixed.filter(F.col("members") <= SMALL_BUCKET), nodes.select("node", "signature"), percent)
-    large = apart_alike(mixed.filter(F.col("members") > SMALL_BUCKET), docs, percent)
+    large = apart_alike(with_origins(mixed.filter(F.col("members") > SMALL_BUCKET), met), docs, percent)
     edges = edges.union(confirmed(small.union(large).distinct().checkpoint(), docs, percent))
     labels = components(edges)
     same_set = rows.join(nodes.select("node", *alike), alike, "left").select(
@@ -228,36 +228,50 @@ def across(mixed: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def apart_alike(mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs with one hub but different components that differ from the hub alike, as all linked pairs do.
+def with_origins(mixed: DataFrame, met: DataFrame) -> DataFrame:
+    """node, origin, label: one text for each bucket to compare its nodes with, the same for most buckets of a group.
+
+    It is the heaviest hub that the bucket's own hub meets in any bucket, and the heaviest which that one meets.
+    """
+    above = met.groupBy("node").agg(F.max(F.struct("weight", (-F.col("hub")).alias("order"))).alias("top")).select(
+        F.col("node").alias("hub"), (-F.col("top.order")).alias("next")).checkpoint()
+    twice = above.join(above.select(F.col("hub").alias("next"), F.col("next").alias("origin")), "next").select("hub", "origin")
+    return mixed.join(twice, "hub").select("node", "origin", "label").distinct()
+
+
+def apart_alike(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs with one origin but different components that differ from the origin alike, as all linked pairs do.
 
     Sets of n and m shingles are linked if at most ``slack * (n + m)`` shingles are in only one of them. Let
-    a and b differ from the hub in d_a and d_b shingles. Then a and b differ in d_a + d_b less twice the
-    differences they share, so a link takes ``(d_a + d_b - slack * (n + m)) / 2`` shared ones. One node of
-    each pair is not linked with the hub, which makes that more than zero. With the rarest differences
-    first, the first shared one must come early enough in both lists to leave room for the others.
+    a and b differ from the origin in d_a and d_b shingles. Then a and b differ in d_a + d_b less twice the
+    differences they share, so a link takes ``(d_a + d_b - slack * (n + m)) / 2`` shared ones. Nodes that are
+    linked with the origin are paired with it; of any other pair at least one is not, which makes that more
+    than zero. With the rarest differences first, the first shared one must come early enough in both lists to
+    leave room for the others.
     """
     slack = (100 - percent) / (100 + percent)
-    placed = mixed.select("hub", "node", "label", "n", "hub_n").distinct().checkpoint()
+    placed = placed.checkpoint()
     sets = sets_of(placed, docs)
-    known = placed.join(sets.withColumnRenamed("shingles", "own"), "node").join(
-        sets.select(F.col("node").alias("hub"), F.col("shingles").alias("typical")), "hub")
+    known = placed.filter("node != origin").join(sets.withColumnRenamed("shingles", "own"), "node").join(
+        sets.select(F.col("node").alias("origin"), F.col("shingles").alias("typical")), "origin")
     differences = F.concat(F.array_except("own", "typical"), F.array_except("typical", "own"))
-    single = known.select("hub", "node", "label", "n", "hub_n", differences.alias("items")).select(
-        "*", F.size("items").alias("d"), F.explode("items").alias("item")).drop("items").checkpoint()
-    often = single.groupBy("hub", "item").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
-    own = Window.partitionBy("hub", "node")
+    apart = known.select("origin", "node", "label", F.size("own").alias("n"), F.size("typical").alias("m"), differences.alias("items"))
+    apart = apart.withColumn("d", F.size("items")).withColumn("far", F.col("d") > slack * (F.col("n") + F.col("m"))).checkpoint()
+    single = apart.withColumn("item", F.explode("items")).drop("items").checkpoint()
+    often = single.groupBy("origin", "item").agg(F.count(F.lit(1)).alias("often")).filter("often > 1")
+    own = Window.partitionBy("origin", "node")
     # differences that no other node has come first and need no row
     rank = F.col("d") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("often", "item"))
-    ranked = single.join(often, ["hub", "item"]).withColumn("rank", rank).checkpoint()
-    early = ranked.filter(F.col("rank") <= (F.col("d") + slack * (F.col("n") - F.col("hub_n"))) / 2 + 1.001)
-    far = ranked.filter(F.col("d") > slack * (F.col("n") + F.col("hub_n")))
-    a, b = early.alias("a"), far.alias("b")
-    needed = (F.col("a.d") + F.col("b.d") - slack * (F.col("a.n") + F.col("b.n"))) / 2 - 1.001
-    pairs = a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.item") == F.col("b.item"))
+    ranked = single.join(often, ["origin", "item"]).withColumn("rank", rank).checkpoint()
+    early = ranked.filter(F.col("rank") <= (F.col("d") + slack * (F.col("n") - F.col("m"))) / 2 + 1.001)
+    a, b = early.alias("a"), ranked.filter("far").alias("b")
+    room = (F.col("a.d") + F.col("b.d") - slack * (F.col("a.n") + F.col("b.n"))) / 2 - 1.001
+    pairs = a.join(b, (F.col("a.origin") == F.col("b.origin")) & (F.col("a.item") == F.col("b.item"))
                    & (F.col("a.label") != F.col("b.label")) & within(F.col("a.n"), F.col("b.n"), percent)
-                   & (F.col("a.rank") <= F.col("a.d") - needed) & (F.col("b.rank") <= F.col("b.d") - needed))
-    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+                   & (F.col("a.rank") <= F.col("a.d") - room) & (F.col("b.rank") <= F.col("b.d") - room))
+    pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).union(
+        apart.filter("not far").select("node", "origin"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
