@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crowd_analytics.operators import graph, sessions
+from crowd_analytics.operators import audit, graph, sessions
 from crowd_analytics.sources.tables import load
 
 
@@ -50,3 +52,23 @@ s AS (SELECT circle_id, count(*) AS circle_size FROM l GROUP BY 1)
 SELECT l.node AS person_id, l.circle_id, CAST(s.circle_size AS BIGINT) AS circle_size
 FROM l JOIN s USING (circle_id)
 """
+
+
+# Every link between the tables: table and column, and the table and column it points to.
+LINKS = [("friends", "person_id", "profiles", "person_id"), ("friends", "my_friend", "profiles", "person_id"),
+         ("access_logs", "by_who", "profiles", "person_id"), ("access_logs", "what_page", "profiles", "person_id"),
+         ("illness_reports", "id", "attendees", "id"), ("purchases", "cust_id", "customers", "cust_id")]
+
+
+def link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every link that point to nothing, to notice incomplete loads."""
+    audits = [audit.dangling_links(load(spark, folder, table), column, load(spark, folder, target), key, f"{table}.{column}")
+              for table, column, target, key in LINKS]
+    return reduce(DataFrame.unionAll, audits)
+
+
+LINK_AUDIT_SQL = " UNION ALL ".join(f"""
+SELECT '{table}.{column}' AS link, count(*) AS total_rows, count(*) - count({column}) AS null_rows,
+       count({column}) FILTER (NOT found) AS dangling_rows, count(DISTINCT {column}) FILTER (NOT found) AS missing_keys
+FROM (SELECT {column}, {column} IN (SELECT {key} FROM {target} WHERE {key} IS NOT NULL) AS found FROM {table})
+""" for table, column, target, key in LINKS)

@@ -2,8 +2,10 @@
 
 Each job streams its input table from the folder (``availableNow``: every
 row present when it starts, in as many micro-batches as the source options
-give), keeps its checkpoint and output tables in a fresh run folder under the
-shared work folder, and returns the output table as finally stored.
+give), keeps its checkpoint and output tables in ``run_dir``, and returns the
+output table as finally stored. Called again with the same ``run_dir``, a job
+goes on where it stopped; without one it starts anew in a fresh folder under
+the shared work folder.
 """
 
 from __future__ import annotations
@@ -15,33 +17,36 @@ from crowd_analytics.sources.tables import load
 from crowd_analytics.streaming import shop, tracing, visits
 from crowd_analytics.streaming.tables import run_available, stream_table
 
+# When the stored visits were collected; later ones come from wrong clocks.
+LOG_END = "2025-01-01 00:00:00"
 
-def hourly_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "hourly_visits_stream")
+
+def hourly_visits_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "hourly_visits_stream")
     q = visits.start_hourly_visits(stream_table(spark, folder, "access_logs"), f"{run}/clean",
                                    f"{run}/hourly", f"{run}/_checkpoint")
     run_available(q)
     return visits.read_hourly(spark.read.parquet(f"{run}/hourly"))
 
 
-def access_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "access_dedup_stream")
+def access_dedup_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "access_dedup_stream")
     q = visits.start_access_dedup(stream_table(spark, folder, "access_logs"), f"{run}/visits",
                                   f"{run}/_checkpoint")
     run_available(q)
     return visits.read_dedup_table(spark.read.parquet(f"{run}/visits"))
 
 
-def visitor_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "visitor_sessions_stream")
-    q = visits.start_visitor_sessions(stream_table(spark, folder, "access_logs"), f"{run}/sessions",
-                                      f"{run}/_checkpoint")
-    run_available(q)
+def visitor_sessions_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "visitor_sessions_stream")
+    source = stream_table(spark, folder, "access_logs")
+    run_available(visits.start_visitor_sessions(source, f"{run}/sessions", f"{run}/_checkpoint", LOG_END))
+    run_available(visits.start_future_visits(source, f"{run}/future_visits", f"{run}/_checkpoint_future", LOG_END))
     return spark.read.parquet(f"{run}/sessions")
 
 
-def landing_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "landing_ingest_stream")
+def landing_ingest_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "landing_ingest_stream")
     q = visits.start_landing_ingest(stream_table(spark, folder, "landing_lines"),
                                     load(spark, folder, "access_logs"), f"{run}/visits",
                                     f"{run}/quarantine", f"{run}/_checkpoint", f"{run}/_staging")
@@ -49,8 +54,8 @@ def landing_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return visits.read_visit_table(spark.read.parquet(f"{run}/visits"))
 
 
-def exposure_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "exposure_alerts_stream")
+def exposure_alerts_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "exposure_alerts_stream")
     q = tracing.start_exposure_alerts(stream_table(spark, folder, "illness_reports"),
                                       load(spark, folder, "attendees"), f"{run}/alerts", f"{run}/state",
                                       f"{run}/_checkpoint")
@@ -58,8 +63,8 @@ def exposure_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.read_alerts(spark.read.parquet(f"{run}/alerts"))
 
 
-def table_status_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "table_status_stream")
+def table_status_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "table_status_stream")
     q = tracing.start_table_status(stream_table(spark, folder, "illness_reports"),
                                    load(spark, folder, "attendees"), f"{run}/status", f"{run}/state",
                                    f"{run}/_checkpoint")
@@ -67,16 +72,16 @@ def table_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.read_status(spark.read.parquet(f"{run}/status"))
 
 
-def overspender_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "overspender_alerts_stream")
+def overspender_alerts_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "overspender_alerts_stream")
     q = shop.start_overspender_alerts(stream_table(spark, folder, "purchases"),
                                       load(spark, folder, "customers"), f"{run}/alerts", f"{run}/_checkpoint")
     run_available(q)
     return shop.read_alerts(spark.read.parquet(f"{run}/alerts"))
 
 
-def purchases_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    run = new_run_dir(spark, "purchases_upsert_stream")
+def purchases_upsert_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "purchases_upsert_stream")
     q = shop.start_purchases_upsert(stream_table(spark, folder, "purchases"), f"{run}/purchases",
                                     f"{run}/_checkpoint", f"{run}/_staging")
     run_available(q)

@@ -59,7 +59,7 @@ def start_purchases_upsert(purchases: DataFrame, table: str, checkpoint: str, st
         rows = (df.select(*PURCHASE_COLUMNS).dropDuplicates(["trans_id"])
                 .withColumn("batch", F.lit(batch_id))
                 .withColumn("bucket", F.floor(F.col("trans_id") / ID_BUCKET)))
-        upsert(rows, table, "trans_id", "bucket", ["batch"], staging)
+        upsert(rows, table, "trans_id", "bucket", ["batch"], staging, batch_id)
         if on_batch:
             on_batch(batch_id)
 

@@ -15,6 +15,7 @@ batch runs once or several times:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,44 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _scratch_under(root: str) -> str:
-    """A new, uniquely named folder under ``root`` for this call's staging copy."""
-    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path`` to the end."""
+    return bool(finished_copies(spark, path))
+
+
+def write_first_copy(df: DataFrame, path: str, part: str) -> None:
+    """Write a whole partitioned table and mark it as finished.
+
+    Spark leaves no mark when it replaces partitions one by one. After a stop, the same rows replace what is there.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    context = df.sparkSession.sparkContext
+    mark = context._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    mark.getFileSystem(context._jsc.hadoopConfiguration()).create(mark, True).close()
+
+
+def finished_copies(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has finished."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def swap_in(merged: Callable[[], DataFrame], path: str, part: str, staging: str, batch_id: int, spark: SparkSession) -> None:
+    """Replace partitions of ``path`` by way of a staged copy named after the batch.
+
+    If an earlier attempt of the batch stopped after its copy was complete, some partitions may be gone
+    from the table already, so the swap is finished from that copy, which stays where it is.
+    """
+    root = f"{staging.rstrip('/')}/batch-{batch_id}"
+    earlier = finished_copies(spark, f"{root}-*")
+    if earlier:
+        replace_partitions(spark.read.parquet(earlier[0]), path, part)
+        return
+    scratch = f"{root}-{uuid.uuid4().hex}"
+    merged().write.mode("error").parquet(scratch)
+    replace_partitions(spark.read.parquet(scratch), path, part)
+    _remove_own_folder(spark, scratch)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -96,29 +132,30 @@ def insert_new(batch: DataFrame, path: str, keys: list[str], part: str,
     new.write.mode("append").partitionBy(part).parquet(path)
 
 
-def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], staging: str) -> None:
+def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], staging: str,
+           batch_id: int) -> None:
     """Merge the batch into the table at ``path``: per key, the row with the greatest ``rank`` wins.
 
-    Only the partitions named by the batch are read and rewritten; the merged
-    partitions go through a new folder under ``staging`` (removed afterwards)
-    so the table is never read and replaced by the same job.
+    Only the partitions named by the batch are rewritten; they go through a new
+    folder under ``staging`` (see ``swap_in``), so the table is never read and
+    replaced by the same job.
     """
     spark = batch.sparkSession
     stored = read_if_exists(spark, path)
-    cands = batch
-    if stored is not None:
-        touched = batch.select(part).distinct()
-        cands = stored.join(touched, part, "left_semi").select(*batch.columns).unionByName(batch)
     others = [c for c in batch.columns if c not in (key, *rank)]
-    best = F.max(F.struct(*rank, *others)).alias("_best")
-    merged = cands.groupBy(key).agg(best).select(key, *[F.col("_best")[c].alias(c) for c in (*rank, *others)])
+
+    def merged(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy(key).agg(F.max(F.struct(*rank, *others)).alias("_best"))
+        return best.select(key, *[F.col("_best")[c].alias(c) for c in (*rank, *others)])
+
+    def with_stored() -> DataFrame:
+        kept = stored.join(batch.select(part).distinct(), part, "left_semi")
+        return merged(kept.select(*batch.columns).unionByName(batch))
+
     if stored is None:
-        replace_partitions(merged, path, part)
-        return
-    scratch = _scratch_under(staging)
-    merged.write.mode("error").parquet(scratch)
-    replace_partitions(spark.read.parquet(scratch), path, part)
-    _remove_own_folder(spark, scratch)
+        replace_partitions(merged(batch), path, part)
+    else:
+        swap_in(with_stored, path, part, staging, batch_id, spark)
 
 
 def replace_partitions(df: DataFrame, path: str, part: str) -> None:
@@ -131,13 +168,12 @@ def replace_partitions(df: DataFrame, path: str, part: str) -> None:
     df.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
-def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging: str) -> None:
+def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging: str, batch_id: int) -> None:
     """Replace, inside the partitions ``new_rows`` touch, every row whose ``scope``
     value occurs in ``new_rows`` (for example all hours of the days recomputed).
 
     Rows of other scopes in those partitions are kept; the result goes through
-    a new folder under ``staging`` (removed afterwards) so the table is never
-    read and replaced by the same job.
+    a new folder under ``staging`` (see ``swap_in``).
     """
     spark = new_rows.sparkSession
     stored = read_if_exists(spark, path)
@@ -147,11 +183,7 @@ def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging:
     kept = (stored.join(new_rows.select(part).distinct(), part, "left_semi")
             .join(new_rows.select(scope).distinct(), scope, "left_anti")
             .select(*new_rows.columns))
-    merged = kept.unionByName(new_rows)
-    scratch = _scratch_under(staging)
-    merged.write.mode("error").parquet(scratch)
-    replace_partitions(spark.read.parquet(scratch), path, part)
-    _remove_own_folder(spark, scratch)
+    swap_in(lambda: kept.unionByName(new_rows), path, part, staging, batch_id, spark)
 
 
 def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowd_analytics.streaming.tables import read_if_exists, replace_partitions, write_batch_part
+from crowd_analytics.streaming.tables import is_complete, read_if_exists, replace_partitions, write_batch_part, write_first_copy
 
 BUCKETS = 64
 
@@ -39,9 +39,8 @@ def stored_seats(attendees: DataFrame, state: str) -> DataFrame:
     """
     spark = attendees.sparkSession
     path = f"{state}/seats"
-    if read_if_exists(spark, path) is None:
-        (seats(attendees).withColumn("bucket", _bucket())
-         .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+    if not is_complete(spark, path):
+        write_first_copy(seats(attendees).withColumn("bucket", _bucket()).repartition("bucket"), path, "bucket")
     return spark.read.parquet(path)
 
 

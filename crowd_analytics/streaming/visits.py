@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowd_analytics.sources import landing
-from crowd_analytics.streaming.tables import insert_new, instant, read_if_exists, replace_rows, upsert
+from crowd_analytics.streaming.tables import insert_new, instant, is_complete, replace_rows, upsert, write_first_copy
 
 VISIT_COLUMNS = ["access_id", "by_who", "what_page", "access_type", "access_time"]
 ID_BUCKET = 1_000_000
@@ -79,7 +79,7 @@ def start_hourly_visits(visits: DataFrame, clean: str, output: str, checkpoint:
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "visits", "visitors", F.to_date(F.col("w.start")).alias("day"))
                   .withColumn("year", F.year("day")))
-        replace_rows(hourly, output, "year", "day", f"{output}/_staging")
+        replace_rows(hourly, output, "year", "day", f"{output}/_staging", batch_id)
         if on_batch:
             on_batch(batch_id)
 
@@ -91,15 +91,17 @@ def read_hourly(df: DataFrame) -> DataFrame:
     return df.select("window_start", "window_end", "visits", "visitors")
 
 
-def visitor_sessions_stream(visits: DataFrame, gap: str = "30 minutes", lateness: str = "2 hours") -> DataFrame:
+def visitor_sessions_stream(visits: DataFrame, until: str, gap: str = "30 minutes", lateness: str = "2 hours") -> DataFrame:
     """Sessions per visitor as a streaming aggregation over event-time session windows.
 
     Copies of a visit within the watermark are dropped; visits older than the
     watermark (``lateness`` behind the latest event time seen) are dropped as
-    too late. ``pages`` is a HyperLogLog estimate, as exact distinct counts
+    too late. Visits dated after ``until`` have no session: their clocks are
+    wrong, and one of them would make all later visits too late. ``pages`` is a HyperLogLog estimate, as exact distinct counts
     are not kept in streaming state.
     """
-    timed = visits.withColumn("event_time", instant("access_time"))
+    timed = visits.filter(F.col("access_time") <= F.lit(until).cast("timestamp_ntz")).withColumn(
+        "event_time", instant("access_time"))
     return (timed.withWatermark("event_time", lateness)
             .dropDuplicatesWithinWatermark(["access_id"])
             .groupBy("by_who", F.session_window("event_time", gap).alias("s"))
@@ -108,10 +110,18 @@ def visitor_sessions_stream(visits: DataFrame, gap: str = "30 minutes", lateness
             .select("by_who", "session_start", "session_end", "visits", "pages"))
 
 
-def start_visitor_sessions(visits: DataFrame, table: str, checkpoint: str, gap: str = "30 minutes",
+def start_visitor_sessions(visits: DataFrame, table: str, checkpoint: str, until: str, gap: str = "30 minutes",
                            lateness: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
     """Append each closed session to the Parquet table ``table``, exactly once."""
-    return (visitor_sessions_stream(visits, gap, lateness).writeStream.outputMode("append")
+    return (visitor_sessions_stream(visits, until, gap, lateness).writeStream.outputMode("append")
+            .format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_future_visits(visits: DataFrame, table: str, checkpoint: str, until: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Append visits dated after ``until``, which the session stream leaves out, to the Parquet table ``table``."""
+    return (visits.filter(F.col("access_time") > F.lit(until).cast("timestamp_ntz")).writeStream.outputMode("append")
             .format("parquet").option("path", table).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -138,9 +148,8 @@ def start_landing_ingest(lines: DataFrame, base_visits: DataFrame, visit_table:
     Rejected lines go to ``quarantine_table`` once each.
     """
     spark = base_visits.sparkSession
-    if read_if_exists(spark, visit_table) is None:
-        (seed_visit_table(base_visits.dropDuplicates(["access_id"]))
-         .write.mode("overwrite").partitionBy("bucket").parquet(visit_table))
+    if not is_complete(spark, visit_table):
+        write_first_copy(seed_visit_table(base_visits.dropDuplicates(["access_id"])), visit_table, "bucket")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         exports = landing.read_access_exports(df)
@@ -151,7 +160,7 @@ def start_landing_ingest(lines: DataFrame, base_visits: DataFrame, visit_table:
                 .withColumn("is_export", F.lit(1))
                 .withColumn("bucket", F.floor(F.col("access_id") / ID_BUCKET)))
         upsert(rows, visit_table, "access_id", "bucket", ["is_export", "src_file", "src_line"],
-               staging)
+               staging, batch_id)
         rejected = (landing.quarantine(df, [landing.ACCESS])
                     .withColumn("part", F.pmod(F.xxhash64("file_name"), F.lit(16))))
         insert_new(rejected, quarantine_table, ["file_name", "line_no"], "part")

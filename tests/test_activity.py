@@ -13,6 +13,7 @@ CASES = [
     (activity.visitor_sessions, activity.VISITOR_SESSIONS_SQL),
     (activity.late_visits, activity.LATE_VISITS_SQL),
     (activity.friend_circles, activity.FRIEND_CIRCLES_SQL),
+    (activity.link_audit, activity.LINK_AUDIT_SQL),
 ]
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs: final tables equal the batch answers, also across stops and restarts."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from crowd_analytics.plans import purchases as shop_plans
 from crowd_analytics.plans import streams
 from crowd_analytics.sources.tables import load
 from crowd_analytics.streaming import shop, tracing, visits
-from crowd_analytics.streaming.tables import run_available, stream_folder
+from crowd_analytics.streaming.tables import run_available, stream_folder, upsert
 from tests.conftest import sf_dir
 from tests.oracle import check, duck, rows_of, same_multiset
 
@@ -148,9 +149,48 @@ def test_session_stream_matches_batch_on_in_order_visits(spark, folder):
     src = _stage(spark, ordered, 4, "access_time")
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run_available(visits.start_visitor_sessions(stream_folder(spark, src, "access_logs", 1), f"{run}/s",
-                                                f"{run}/ck", lateness="400 days"))
+                                                f"{run}/ck", streams.LOG_END, lateness="400 days"))
     got = {(r.by_who, r.session_start, r.session_end, r.visits)
            for r in spark.read.parquet(f"{run}/s").collect()}
     expected = {(r.by_who, r.session_start, r.session_end, r.visits)
                 for r in batch_sessions.visitor_sessions(ordered).collect()}
     assert got and got <= expected
+
+
+def test_future_visit_does_not_close_the_session_stream(spark):
+    # made-up visits: the first file also holds one dated years ahead, the last one lets all sessions close
+    src, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for k in range(5):
+        at = f"2024-03-0{k + 1} 10:00:00"
+        rows = [(10 * k, k, 7, at), (10 * k + 1, k, 8, at.replace(":00:", ":10:"))] + [(99, 50, 7, "2031-01-01 00:00:00")] * (k == 0)
+        visits_of_day = spark.createDataFrame(rows, "access_id long, by_who long, what_page long, at string").selectExpr(
+            "access_id", "by_who", "what_page", "'Reacted' access_type", "cast(at as timestamp_ntz) access_time")
+        visits_of_day.coalesce(1).write.mode("append").parquet(src)
+    source = stream_folder(spark, src, "access_logs", 1)
+    run_available(visits.start_visitor_sessions(source, f"{run}/s", f"{run}/ck", streams.LOG_END))
+    run_available(visits.start_future_visits(source, f"{run}/f", f"{run}/ck2", streams.LOG_END))
+    assert sorted((r.by_who, r.visits) for r in spark.read.parquet(f"{run}/s").collect()) == [(k, 2) for k in range(4)]
+    assert [r.access_id for r in spark.read.parquet(f"{run}/f").collect()] == [99]
+
+
+def test_merge_stopped_between_delete_and_replace(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table, staging = f"{run}/t", f"{run}/st"
+
+    def merge(batch_id, ids):
+        rows = spark.createDataFrame([(i, batch_id, i % 2) for i in ids], "id long, batch int, part long")
+        upsert(rows, table, "id", "part", ["batch"], staging, batch_id)
+
+    def stop_after_delete(df, path, part):
+        shutil.rmtree(f"{table}/part=0")
+        raise Stop()
+
+    merge(0, range(10))
+    with monkeypatch.context() as m:
+        m.setattr("crowd_analytics.streaming.tables.replace_partitions", stop_after_delete)
+        with pytest.raises(Stop):
+            merge(1, [4, 20])
+    merge(1, [4, 20])
+    merge(2, [6])
+    found = {r.id: r.batch for r in spark.read.parquet(table).collect()}
+    assert found == {**{i: 0 for i in range(10)}, 4: 1, 20: 1, 6: 2}
