@@ -139,6 +139,17 @@ def repeated(around: np.ndarray, before: np.ndarray, behind: np.ndarray, owner:
     return found
 
 
+def by_anchor(anchors: np.ndarray, usual: int = 1 << 14) -> list[np.ndarray]:
+    """Rows in portions of about ``usual``, equal anchors together, so that little is sorted at a time."""
+    quarters = np.ascontiguousarray(anchors).view(np.uint64)
+    key = np.zeros(len(anchors), np.uint64)
+    for k in range(quarters.shape[1]):
+        key = mix(key * np.uint64(31) + quarters[:, k])
+    portion = key % np.uint64(len(anchors) // usual + 1)
+    order = np.argsort(portion, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(portion[order])) + 1)
+
+
 class Block:
     """The texts of one block with their anchors; built alike in every step."""
 
@@ -214,8 +225,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def compare_places(table: pa.Table) -> pa.Table:
         keys, owner = table.column("keys").to_pylist(), table.column("values").to_pylist()
         sent = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, WIDTH + 2)
-        found = repeated(np.ascontiguousarray(sent[:, :WIDTH]), sent[:, WIDTH].astype(np.int64),
-                         sent[:, WIDTH + 1].astype(np.int64), np.frombuffer(b"".join(owner), np.int64))
+        owner = np.frombuffer(b"".join(owner), np.int64)
+        found = np.zeros(len(sent), np.uint32)
+        for own in by_anchor(sent[:, SLACK:SLACK + ANCHOR]):
+            part = sent[own]
+            found[own] = repeated(np.ascontiguousarray(part[:, :WIDTH]), part[:, WIDTH].astype(np.int64),
+                                  part[:, WIDTH + 1].astype(np.int64), owner[own])
         return answered(table, found, [len(k) // (WIDTH + 2) for k in keys])
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
