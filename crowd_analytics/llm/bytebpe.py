@@ -1,9 +1,10 @@
 """Byte-level BPE in Spark SQL: ranked merges folded over the bytes of a word, with the ranks as a literal.
 
-Words are arrays of byte pieces, written in hexadecimal. Each step of the fold joins the neighbouring
-pieces whose union has the lowest rank, until no union has one. Distinct words that are frequent are
-encoded once and become a literal too; all other words are encoded where they stand, so the ids never
-depend on which words were frequent. Decoding concatenates the pieces of the ids.
+A word starts as the ids of its bytes. Each step of the fold joins the neighbours whose union has the
+lowest rank, until no union has one. The literal says which id two neighbouring ids make up, so a step
+looks up only the two pairs that the last merge made new. Distinct words that are frequent are encoded
+once and become a literal too; all other words are encoded where they stand, so the ids never depend on
+which words were frequent. Decoding concatenates the pieces of the ids.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Contractions, letters, digits, other characters and white space; (?U) gives \s its Unicode meaning.
 WORDS = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SLOTS = 1 << 15
+SLOTS = 65_521  # a prime, so that remainders spread the keys
 
 
 def read_ranks(path: str) -> dict[str, int]:
@@ -28,17 +29,16 @@ def read_ranks(path: str) -> dict[str, int]:
     return {base64.b64decode(piece).hex(): int(rank) for piece, rank in lines}
 
 
-def table(entries: dict[str, object], kind: str) -> Column:
-    """A literal from text to ``kind``, spread over slots by CRC-32 since Spark searches a map from its start."""
+def table(entries: dict, kind: str, slot_of: Callable[[object], int]) -> Column:
+    """A literal map of type ``kind``, spread over slots since Spark searches a map from its start."""
     slots: list[dict] = [{} for _ in range(SLOTS)]
     for key, value in entries.items():
-        slots[zlib.crc32(key.encode()) % SLOTS][key] = value
-    return F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{kind}>>")
+        slots[slot_of(key) % SLOTS][key] = value
+    return F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{kind.split(',', 1)[1]}>>").cast(f"array<map<{kind}>>")
 
 
-def find(literal: Column, key: Column) -> Column:
-    slot = F.get(literal, (F.crc32(key.cast("binary")) % SLOTS).cast("int"))
-    return F.try_element_at(slot, key)
+def find(literal: Column, key: Column, slot: Column) -> Column:
+    return F.try_element_at(F.get(literal, (slot % SLOTS).cast("int")), key)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,43 +46,65 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def merged(word: Column, ranks: Column) -> Column:
-    """The pieces, in hexadecimal, of a word after all merges."""
-    pieces = F.regexp_extract_all(F.lower(F.hex(word)), F.lit(".."), F.lit(0))
+def unions_of(ranks: dict[str, int]) -> Column:
+    """Literal: the id that two neighbouring ids make up, for every way to cut a piece in two."""
+    cuts = {ranks[piece[:at]] << 32 | ranks[piece[at:]]: rank for piece, rank in ranks.items()
+            for at in range(2, len(piece), 2) if piece[:at] in ranks and piece[at:] in ranks}
+    return table(cuts, "bigint,int", int)
 
-    def join(p: Column, at: Column) -> Column:
-        pair = F.array(F.array_join(F.slice(p, at, F.lit(2)), ""))
-        return F.concat(F.slice(p, F.lit(1), at - 1), pair, F.slice(p, at + 2, F.size(p)))
 
-    def merge(p: Column, _: Column) -> Column:
-        rest = F.size(p) - 1
-        unions = F.zip_with(F.slice(p, F.lit(1), rest), F.slice(p, F.lit(2), rest), lambda a, b: find(ranks, F.concat(a, b)))
-        place = let(unions, lambda u: F.array_position(u, F.array_min(u)).cast("int"))
-        return F.when(rest < 1, p).otherwise(let(place, lambda at: F.when(at.isNull(), p).otherwise(join(p, at))))
+def byte_ids(ranks: dict[str, int]) -> Column:
+    """Literal: the id of every single byte."""
+    return F.from_json(F.lit(json.dumps([ranks[f"{byte:02x}"] for byte in range(256)])), "array<int>")
 
-    return F.aggregate(pieces, pieces, merge)
 
+def word_ids(word: Column, unions: Column, singles: Column) -> Column:
+    """The ids of a word after all merges."""
+    def union(left: Column, right: Column) -> Column:
+        return let(left.cast("bigint") * (1 << 32) + right, lambda pair: find(unions, pair, pair))
 
-def word_ids(word: Column, ranks: Column) -> Column:
-    return F.transform(merged(word, ranks), lambda piece: find(ranks, piece))
+    # Latin-1 has one character for each byte. The null in front gives the first id a neighbour.
+    letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    start = F.concat(F.array(F.lit(None).cast("int")), F.transform(letters, lambda c: F.get(singles, F.ascii(c))))
 
+    def state(ids: Column, joined: Column) -> Column:
+        return F.struct(ids.alias("ids"), joined.alias("joined"))  # joined: each id's union with the next one
 
-def frequent_words(docs: DataFrame, ranks: Column, sample: int = 20_000, most: int = 1 << 16) -> dict[str, list[int]]:
+    def merge(s: Column, best: Column, at: Column) -> Column:
+        ids, joined, size = s["ids"], s["joined"], F.size(s["ids"])
+        return state(F.concat(F.slice(ids, F.lit(1), at - 1), F.array(best), F.slice(ids, at + 2, size)),
+                     F.concat(F.slice(joined, F.lit(1), at - 2),
+                              F.array(union(F.get(ids, at - 2), best), union(best, F.get(ids, at + 1))),
+                              F.slice(joined, at + 2, size)))
+
+    def step(s: Column, _: Column) -> Column:
+        return let(F.array_min(s["joined"]), lambda best: F.when(best.isNull(), s).otherwise(
+            let(F.array_position(s["joined"], best).cast("int"), lambda at: merge(s, best, at))))
+
+    return let(start, lambda ids: F.aggregate(
+        ids, state(ids, F.transform(ids, lambda left, at: union(left, F.get(ids, at + 1)))), step,
+        lambda s: F.slice(s["ids"], F.lit(2), F.size(s["ids"]))))
+
+
+def frequent_words(docs: DataFrame, unions: Column, singles: Column, sample: int = 20_000,
+                   most: int = 1 << 17) -> dict[str, list[int]]:
     """The ids of the ``most`` frequent words in about ``sample`` documents; they only save work."""
     share = sample / max(docs.count(), 1)
     drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
     words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    coded = top.repartition("word").select("word", word_ids(F.col("word"), ranks).alias("ids"))
+    coded = top.repartition("word").select(
+        "word", let(unions, lambda u: word_ids(F.col("word"), u, singles)).alias("ids"))
     return {r["word"]: r["ids"] for r in coded.toLocalIterator()}
 
 
 def encode_documents(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
     """doc_id and the token ids of every whole text (columns doc_id, text); null text has no ids."""
-    literal = table(ranks, "int")
-    known = table(frequent_words(docs, literal), "array<int>")
+    unions, singles = unions_of(ranks), byte_ids(ranks)
+    known = table(frequent_words(docs, unions, singles), "string,array<int>", lambda word: zlib.crc32(word.encode()))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), F.lit(0))
-    ids = F.flatten(F.transform(words, lambda w: F.coalesce(find(known, w), word_ids(w, literal))))
+    ids = let(unions, lambda u: F.flatten(F.transform(words, lambda word: F.coalesce(
+        find(known, word, F.crc32(word.cast("binary"))), word_ids(word, u, singles)))))
     return docs.select(F.col("doc_id").cast("long"), ids.alias("ids"))
 
 
