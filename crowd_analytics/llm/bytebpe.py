@@ -93,7 +93,8 @@ def frequent_words(docs: DataFrame, unions: Column, singles: Column, sample: int
     drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
     words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word"))
     top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    coded = top.repartition("word").select(
+    tasks = docs.sparkSession.sparkContext.defaultParallelism  # a given number, or Spark would put few bytes into one task
+    coded = top.repartition(tasks, "word").select(
         "word", let(unions, lambda u: word_ids(F.col("word"), u, singles)).alias("ids"))
     return {r["word"]: r["ids"] for r in coded.toLocalIterator()}
 
