@@ -33,6 +33,9 @@ FAMILIES = {
 
 DIMENSIONS = 4096
 
+# How much less usual (nats per n-gram) than any labelled text of a language a text in it may be.
+SLACK = 1.0
+
 # Letters stay (lower case), everything else in ASCII counts as a space.
 LETTERS = LOWER.copy()
 LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -74,6 +77,8 @@ class LanguageModel:
     languages: dict[str, list[str]] = field(default_factory=dict)
     family_weights: np.ndarray | None = None
     pair_weights: dict[tuple[str, str], np.ndarray] = field(default_factory=dict)
+    gram_costs: np.ndarray | None = None
+    highest_costs: np.ndarray | None = None
 
     @classmethod
     def fit(cls, x: np.ndarray, labels: list[str]) -> LanguageModel:
@@ -89,8 +94,17 @@ class LanguageModel:
             for a, b in combinations(model.languages[f], 2):
                 rows = (lang == a) | (lang == b)
                 model.pair_weights[a, b] = linear_svm(x[rows], np.where(lang[rows] == a, 1.0, -1.0))
+        if len(x):
+            shares = x[:, :-1] ** 2  # of each n-gram in a text
+            own = [shares[lang == code] for code in sorted(set(lang))]
+            model.gram_costs = np.stack([-np.log(rows.mean(axis=0) + 1e-6) for rows in own], axis=1)
+            model.highest_costs = np.array([(rows @ c).max() for rows, c in zip(own, model.gram_costs.T)]) + SLACK
         return model
 
+    def likely(self, x: np.ndarray) -> np.ndarray:
+        """Whether the n-grams of each row are about as usual in some language as those of its labelled texts."""
+        return (x[:, :-1] ** 2 @ self.gram_costs <= self.highest_costs).any(axis=1)
+
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language and confidence of each row."""
         n = len(x)
@@ -167,9 +181,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text is in some language; ``und`` rows go."""
-    named = identify_languages(docs, model).filter(F.col("lang_pred") == UNDETERMINED)
-    return docs.join(named.select(F.col("doc_id").alias("_gone")), F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """The rows of ``docs``, all columns, whose text has a letter and is likely in some language of the model.
+
+    A model that knows no language cannot judge, so every text with a letter stays.
+    """
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    if not model.families:
+        return lettered
+
+    def keep(batches):
+        for rows, data, bounds in portions(batches, most_rows=512):
+            yield rows.filter(pa.array(model.likely(features(data, bounds))))
+
+    return lettered.mapInArrow(keep, docs.schema)
 
 
 def held_out_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
