@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowd_analytics.llm.text import SPACE, portions
@@ -125,6 +125,16 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, int] = PRIMES) -> DataF
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without the copies that ``exact_duplicates`` drops."""
-    gone = exact_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """The rows of ``docs``, all columns, with one row left of each group of texts that ``exact_duplicates`` finds equal.
+
+    Decisions hold for a doc_id together with its text, so rows that share an id, or have none, are judged
+    one by one. Of several such rows with equal texts the longest original stays.
+    """
+    judged = exact_duplicates(docs).filter("group_size > 1").groupBy(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256")).agg(
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_times")).filter("not _kept or _times > 1").checkpoint()
+    solid = F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\f\r", "")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.sha2(solid, 256) == F.col("_sha256"))
+    order = Window.partitionBy("_id", "_sha256").orderBy(F.length("text").desc_nulls_last(), "text")
+    repeated = docs.join(judged.filter("_kept"), same).withColumn("_rank", F.row_number().over(order)).filter("_rank = 1")
+    return docs.join(judged, same, "left_anti").unionByName(repeated.select(*docs.columns))

@@ -275,6 +275,18 @@ def apart_alike(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document left of each group of near-duplicates."""
-    gone = near_duplicates(docs, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    """The rows of ``docs``, all columns, with one document left of each group of near-duplicates.
+
+    Rows without doc_id, and different texts under one doc_id, are documents of their own. They take part
+    under a number made from id and text, which ranks them behind other documents.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    own_id = F.col("doc_id").cast("long")
+    digest = F.xxhash64("doc_id", "text")
+    unclear = docs.select(own_id.alias("_id"), digest.alias("_digest")).groupBy("_id").agg(
+        F.min("_digest").alias("low"), F.max("_digest").alias("high")).filter("low < high").select("_id").checkpoint()
+    number = F.when(F.col("_id").isNotNull() | own_id.isNull(), F.shiftrightunsigned(digest, 2) + F.lit(1 << 62)).otherwise(own_id)
+    numbered = docs.join(unclear, own_id == F.col("_id"), "left").withColumn("_number", number).drop("_id")
+    found = near_duplicates(numbered.select(F.col("_number").alias("doc_id"), "text"), percent)
+    gone = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
+    return numbered.join(gone, F.col("_number") == F.col("_gone"), "left_anti").select(*docs.columns)

@@ -82,6 +82,18 @@ def test_kept_rows_keep_their_columns(spark):
         assert stage(docs).schema == docs.schema
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_one_by_one(spark):
+    draw = random.Random(7)
+    one, two, three = (sentence(draw, 60) for _ in range(3))
+    rows = [(1, one), (None, one), (None, two), (None, two), (None, three), (5, "twice"), (5, "twice"), (5, "other"), (6, "other")]
+    left = exact.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = sorted([one, two, three, "twice", "other"])
+    assert sorted(r.text for r in left.collect()) == texts
+    near = [(1, one), (None, f"{one} more"), (None, two), (None, f"{two} more"), (7, f"{one} again"), (7, three)]
+    left = neardup.keep_one_of_each(spark.createDataFrame(near, "doc_id long, text string")).collect()
+    assert len(left) == 3 and {one, three} < {r.text for r in left}
+
+
 def test_repeated_passages(spark):
     docs = documents(spark)
     rows = by_id(repeats.remove_repeats(docs).collect())
