@@ -25,6 +25,8 @@ ASSIGNED = (r"(?<=[=:>\s\"'])(?<=[=:]>?\s{0,3}[\"']?)(?<=" + CREDENTIAL_WORDS +
 # At least 16 characters of hex, base64 or an identifier, with a digit among them.
 RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![\w\"'+/=-]))?"
 CANDIDATE = f"(?:{ASSIGNED}|{RUN})"
+# A candidate (group 2) with up to 40 characters before (1) and after it (3), whatever they belong to.
+IN_CONTEXT = rf"(?s)(?={CANDIDATE})(?<=(\A.{{0,39}}|.{{40}}))({CANDIDATE})(?=(.{{0,40}}))"
 
 # Words that show up inside placeholders, names and paths, but hardly in random keys.
 DICTIONARY = ["example", "sample", "test", "dummy", "placeholder", "change", "your", "here", "insert", "secret",
@@ -42,11 +44,10 @@ def candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     """doc_id, text_sha256, ordinal, finding, before, after, path: every candidate with 40 characters on either side."""
     path = F.lit("") if path is None else F.coalesce(path.cast("string"), F.lit(""))
     found = docs.select(F.col("doc_id").cast("long"), path.alias("path"), "text").filter(F.col("text").rlike(CANDIDATE))
-    between = found.select("doc_id", F.sha2("text", 256).alias("text_sha256"), "path", F.split("text", CANDIDATE, -1).alias("between"),
-                           F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"))
-    return between.select("doc_id", "text_sha256", "path", "between", F.posexplode("found").alias("ordinal", "finding")).select(
-        "doc_id", "text_sha256", "ordinal", "finding", F.right(F.col("between")[F.col("ordinal")], F.lit(40)).alias("before"),
-        F.left(F.col("between")[F.col("ordinal") + 1], F.lit(40)).alias("after"), "path")
+    parts = [F.regexp_extract_all("text", F.lit(IN_CONTEXT), F.lit(k)).alias(name)
+             for k, name in enumerate(("before", "finding", "after"), 1)]
+    return found.select("doc_id", F.sha2("text", 256).alias("text_sha256"), "path", F.posexplode(F.arrays_zip(*parts)).alias(
+        "ordinal", "part")).select("doc_id", "text_sha256", "ordinal", "part.finding", "part.before", "part.after", "path")
 
 
 def with_features(found: DataFrame) -> DataFrame:
