@@ -35,7 +35,8 @@ DICTIONARY = ["example", "sample", "test", "dummy", "placeholder", "change", "yo
               "abcdef", "123456", "xxxx", "0000", "[*]{3,}"]
 # Words around a value that announce a harmless digest or number.
 DIGEST_WORDS = r"(?i)(commit|sha-?\d|md5|checksum|digest|hash|revision|uuid|order|invoice|card|phone|isbn|integrity)"
-TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock$|\.md$)"
+# Whole parts of a path.
+TEST_PATHS = r"(?i)(?:^|[/_.-])(?:tests?|examples?|samples?|fixtures?|mocks?|docs?|lock|md)(?:[/_.-]|$)"
 
 FEATURES = ["length", "changes", "digits", "capitals", "symbols", "spaces", "covered", "named", "assigned", "digest", "test_path"]
 
@@ -69,7 +70,7 @@ def with_features(found: DataFrame) -> DataFrame:
 
 def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     """Labelled findings to start from, all made up: random keys and passwords next to credential names are
-    secrets (1); digests, numbers, identifiers, placeholders, plain words
+    secrets (1), in test files and documentation too; digests, numbers, identifiers, placeholders, plain words
     and code are not (0)."""
     def draw(k: int, n: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(k)), F.lit(n)).cast("int")
@@ -84,7 +85,7 @@ def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     word = one_of(4, "hunter", "summer", "dragon", "orange", "required", "everyone", "string", "yesterday", "it", "the", "optional")
     code = one_of(5, "None", "self.token", "getToken()", "os.environ", "${TOKEN}", "process.env.API_KEY", "********", "request.form",
                   "true", "user.password", "config.get(", "changeme")
-    path = one_of(6, "", "", "src/settings.py", "news")
+    path = one_of(6, "", "", "src/settings.py", "tests/fixtures/login.json", "docs/setup.md", "news")
     short_hex, short_mixed = F.substr(hexes, F.lit(1), size), F.substr(mixed, F.lit(1), size)
     no_digit = F.translate(short_mixed, "0123456789+/", "qWeRtyUiOpLk")
     marked = F.translate(mixed, "ABCDEFGHIJ", "!@#%^&*?!@")
