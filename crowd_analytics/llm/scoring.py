@@ -1,10 +1,11 @@
 """Language-model scores from a weighted backoff automaton.
 
-The smoothed word pairs of the training texts are an automaton. Its states are the words read last, its
-arcs the words seen after them. A word without an arc takes the failure arc to the root state, which
-knows every single word, at the price of the backoff weight. A text is read once from left to right,
-carrying the state and adding up log-probabilities. A block of documents loads just the arcs that its
-texts can take, so the automaton may be as large as the corpus.
+The smoothed word sequences of the training texts are an automaton. Its states are the two words read
+last, its arcs the words seen after them. A failure arc leads from there to the state of the last word
+alone, and from that to the root state, which knows every single word. The more often training texts
+passed a state, the less weight its failure arc has. A text is read once from left to right, carrying the
+state and adding up log-probabilities. A block of documents loads just the arcs that its texts can take,
+so the automaton may be as large as the corpus.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from crowd_analytics.llm.text import LOWER, fold_of, hashes_of, mix, portions, p
 from crowd_analytics.session import new_run_dir
 
 END = np.uint64(0x5DEECE66D)  # the token behind the last word of a text, and the state before the first
-WORDS, PAIRS = 0, 1
-BACKOFF = 0.7
+WORDS, PAIRS, TRIPLES = 0, 1, 2
+# The failure arcs of a state weigh as much as so many passages through it: with one word, and with two.
+FAILURES = {PAIRS: 1500.0, TRIPLES: 20.0}
 
 
 def tokens_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -35,39 +37,40 @@ def tokens_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.r_[0, np.cumsum(np.concatenate(counts))]
 
 
-def pairs_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A key for each token together with the one before it."""
-    before = np.r_[END, tokens[:-1]]
-    before[bounds[:-1]] = END
-    return mix(before * np.uint64(31) + tokens)
+def before(values: np.ndarray, bounds: np.ndarray, first: int | np.uint64) -> np.ndarray:
+    """For each token the value of the one before it; ``first`` where a text starts."""
+    moved = np.r_[values[:1], values[:-1]]
+    moved[bounds[:-1]] = first
+    return moved
+
+
+def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Kind and keys of the tokens alone, with the one before them, and with the two before them."""
+    pairs = mix(before(tokens, bounds, END) * np.uint64(31) + tokens)
+    return [(WORDS, tokens), (PAIRS, pairs), (TRIPLES, mix(before(pairs, bounds, END) * np.uint64(31) + tokens))]
 
 
 def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
-    """For every block, how often its words and word pairs occur in all training texts.
+    """For every block, how often its words, word pairs and triples occur in all training texts.
 
     One row of each bucket also holds its numbers of distinct words, words, and words seen once and twice.
     """
-    # pairs travel as the 32 bits that tell those of a bucket apart; about one in 5,000 is taken for another
-    shift = np.uint64(32 - min(blocks.bit_length() - 1, 31))
-
     def ask(table: pa.Table) -> pa.Table:
         tokens, bounds = tokens_of(table)
         train = np.repeat(table.column("train").to_numpy(), np.diff(bounds))
         rows = []
-        for kind, keys in ((WORDS, tokens), (PAIRS, pairs_of(tokens, bounds))):
+        for kind, keys in keys_of(tokens, bounds):
             distinct, place = np.unique(keys, return_inverse=True)
             seen = np.bincount(place, train, minlength=len(distinct)).astype(np.uint32)
-            sent = distinct if kind == WORDS else (distinct >> shift).astype(np.uint32)
-            rows += requests(table.column("block")[0].as_py(), kind, distinct, seen, blocks, sent)
+            rows += requests(table.column("block")[0].as_py(), kind, distinct, seen, blocks)
         return pa.Table.from_pylist(rows, REQUEST_SCHEMA)
 
     def count(table: pa.Table) -> pa.Table:
         keys, seen = table.column("keys").to_pylist(), table.column("values").to_pylist()
         words = table.column("kind")[0].as_py() == WORDS
-        kind = np.dtype(np.uint64 if words else np.uint32)
-        distinct, place = np.unique(np.frombuffer(b"".join(keys), kind), return_inverse=True)
+        distinct, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
         total = np.bincount(place, np.frombuffer(b"".join(seen), np.uint32), minlength=len(distinct)).astype(np.int64)
-        parts = np.split(total[place], np.cumsum([len(k) // kind.itemsize for k in keys])[:-1])
+        parts = np.split(total[place], np.cumsum([len(k) // 8 for k in keys])[:-1])
         sums = [(total > 0).sum(), total.sum(), (total == 1).sum(), (total == 2).sum()]
         first = np.arange(len(keys)) == 0
         return pa.table({
@@ -102,17 +105,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
         if not texts.num_rows:
             return SCORES.empty_table()
         tokens, bounds = tokens_of(texts)
-        _, word = np.unique(tokens, return_inverse=True)
-        _, pair = np.unique(pairs_of(tokens, bounds), return_inverse=True)
-        known = answers_of(answers, WORDS, np.int64)
-        c = known[word].astype(float)
-        arc = answers_of(answers, PAIRS, np.int64)[pair].astype(float)
-        # how often the state before each token was left in training; the end of a text starts the next one
-        end = int((np.unique(tokens) == END).argmax())
-        left = np.r_[0, c[:-1]]
-        left[bounds[:-1]] = known[end]
-        root = np.where(c > 0, c - discount, discount * max(types, 1)) / max(total, 1)
-        step = np.where(left > 0, (1 - BACKOFF) * arc / np.maximum(left, 1) + BACKOFF * root, root)
+        counts = {}
+        for kind, keys in keys_of(tokens, bounds):
+            _, place = np.unique(keys, return_inverse=True)
+            counts[kind] = answers_of(answers, kind, np.int64)[place].astype(float)
+        c = counts[WORDS]
+        # training texts pass the state before a first word once each, as often as they end
+        starts = c[bounds[1:] - 1][0]
+        step = np.where(c > 0, c - discount, discount * max(types, 1)) / max(total, 1)
+        for kind in (PAIRS, TRIPLES):
+            passed = before(counts[kind - 1], bounds, starts)
+            step = (counts[kind] + FAILURES[kind] * step) / (passed + FAILURES[kind])
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
         first = bounds[:-1]
         return pa.Table.from_arrays([
