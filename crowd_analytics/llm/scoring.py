@@ -50,6 +50,16 @@ def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> list[tuple[int, np.ndarra
     return [(WORDS, tokens), (PAIRS, pairs), (TRIPLES, mix(before(pairs, bounds, END) * np.uint64(31) + tokens))]
 
 
+def in_planes(values: np.ndarray) -> bytes:
+    """The first byte of all values, then the second of all, and so on: small numbers then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The values that ``in_planes`` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
     """For every block, how often its words, word pairs and triples occur in all training texts.
 
@@ -62,20 +72,23 @@ def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
         for kind, keys in keys_of(tokens, bounds):
             distinct, place = np.unique(keys, return_inverse=True)
             seen = np.bincount(place, train, minlength=len(distinct)).astype(np.uint32)
-            rows += requests(table.column("block")[0].as_py(), kind, distinct, seen, blocks)
+            for row in requests(table.column("block")[0].as_py(), kind, distinct, seen, blocks):
+                steps = np.diff(np.frombuffer(row["keys"], np.uint64), prepend=np.uint64(0))
+                rows.append(row | {"keys": in_planes(steps), "values": in_planes(np.frombuffer(row["values"], np.uint32))})
         return pa.Table.from_pylist(rows, REQUEST_SCHEMA)
 
     def count(table: pa.Table) -> pa.Table:
-        keys, seen = table.column("keys").to_pylist(), table.column("values").to_pylist()
+        keys = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+        seen = np.concatenate([from_planes(v, np.uint32) for v in table.column("values").to_pylist()])
         words = table.column("kind")[0].as_py() == WORDS
-        distinct, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-        total = np.bincount(place, np.frombuffer(b"".join(seen), np.uint32), minlength=len(distinct)).astype(np.int64)
-        parts = np.split(total[place], np.cumsum([len(k) // 8 for k in keys])[:-1])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, seen, minlength=len(distinct)).astype(np.int64)
+        parts = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
         sums = [(total > 0).sum(), total.sum(), (total == 1).sum(), (total == 2).sum()]
         first = np.arange(len(keys)) == 0
         return pa.table({
             "kind": table.column("kind"), "bucket": table.column("bucket"), "block": table.column("block"),
-            "values": pa.array([p.tobytes() for p in parts], pa.binary()),
+            "values": pa.array([in_planes(p) for p in parts], pa.binary()),
             **{name: pa.array(first * int(s) * words) for name, s in zip(("types", "tokens", "once", "twice"), sums)}})
 
     asked = docs.groupBy("block").applyInArrow(ask, REQUEST)
@@ -105,6 +118,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         if not texts.num_rows:
             return SCORES.empty_table()
         tokens, bounds = tokens_of(texts)
+        plain = [from_planes(v, np.int64).tobytes() for v in answers.column("values").to_pylist()]
+        answers = answers.set_column(answers.schema.get_field_index("values"), "values", pa.array(plain, pa.binary()))
         counts = {}
         for kind, keys in keys_of(tokens, bounds):
             _, place = np.unique(keys, return_inverse=True)
