@@ -10,6 +10,8 @@ the shared work folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crowd_analytics.session import new_run_dir
@@ -17,7 +19,7 @@ from crowd_analytics.sources.tables import load
 from crowd_analytics.streaming import shop, tracing, visits
 from crowd_analytics.streaming.tables import run_available, stream_table
 
-# When the stored visits were collected; later ones come from wrong clocks.
+# When the sample visits were collected; later ones come from wrong clocks.
 LOG_END = "2025-01-01 00:00:00"
 
 
@@ -37,14 +39,23 @@ def access_dedup_stream(spark: SparkSession, folder: str, run_dir: str | None =
     return visits.read_dedup_table(spark.read.parquet(f"{run}/visits"))
 
 
-def visitor_sessions_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+def visitor_sessions_stream(spark: SparkSession, folder: str, run_dir: str | None = None, until: str | None = None) -> DataFrame:
+    """Visits dated after ``until`` (UTC; by default the time at which each stream starts) come from wrong clocks.
+
+    They get no session and go to the table ``future_visits`` in the run folder. That stream runs first: its
+    bound is then the earlier one, so that no visit falls between the two.
+    """
     run = run_dir or new_run_dir(spark, "visitor_sessions_stream")
     source = stream_table(spark, folder, "access_logs")
-    run_available(visits.start_visitor_sessions(source, f"{run}/sessions", f"{run}/_checkpoint", LOG_END))
-    run_available(visits.start_future_visits(source, f"{run}/future_visits", f"{run}/_checkpoint_future", LOG_END))
+    run_available(visits.start_future_visits(source, f"{run}/future_visits", f"{run}/_checkpoint_future", until or now()))
+    run_available(visits.start_visitor_sessions(source, f"{run}/sessions", f"{run}/_checkpoint", until or now()))
     return spark.read.parquet(f"{run}/sessions")
 
 
+def now() -> str:
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def landing_ingest_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "landing_ingest_stream")
     q = visits.start_landing_ingest(stream_table(spark, folder, "landing_lines"),

@@ -173,6 +173,19 @@ def test_future_visit_does_not_close_the_session_stream(spark):
     assert [r.access_id for r in spark.read.parquet(f"{run}/f").collect()] == [99]
 
 
+def test_visits_up_to_now_get_sessions(spark):
+    # made-up visits of the last days, and one dated years ahead
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(4).selectExpr(
+        "id access_id", "id by_who", "7L what_page", "'Reacted' access_type",
+        "cast(current_timestamp() + make_dt_interval(if(id = 3, 2000, id - 3)) as timestamp_ntz) access_time").coalesce(1).write.parquet(
+        f"{run}/access_logs.parquet")
+    found = streams.visitor_sessions_stream(spark, run, f"{run}/out")
+    assert {r.by_who for r in found.collect()} == {0, 1}  # the last session is still open
+    assert [r.access_id for r in spark.read.parquet(f"{run}/out/future_visits").collect()] == [3]
+    assert streams.visitor_sessions_stream(spark, run, f"{run}/early", until="2020-01-01 00:00:00").count() == 0
+
+
 def test_merge_stopped_between_delete_and_replace(spark, monkeypatch):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table, staging = f"{run}/t", f"{run}/st"
