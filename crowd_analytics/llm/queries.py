@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table of a folder, each a function of (spark, folder)."""
+"""Jobs over the ``documents`` and ``embeddings`` tables of a folder, each a function of (spark, folder)."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm import bytebpe, chunking, exact, language, neardup, packing, repeats, scoring, secrets, toxicity
+from crowd_analytics.llm import (bytebpe, chunking, codes, exact, language, neardup, packing, repeats, scoring, secrets, topk,
+                                 toxicity, whitening)
 from crowd_analytics.llm.text import read_table
 
 
@@ -73,3 +74,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier documents already hold, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with the error of the code and of all rows with its label."""
+    coded, books = codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    return codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one, by inner product."""
+    return topk.best_matches(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions that vary most, one row per direction.
+
+    ``deviation`` is null where it needs more than 64 bits.
+    """
+    white, model = whitening.whiten_vectors(read_table(spark, folder, "embeddings"))
+    shares = model.variances / model.total_variance if model else []
+    return white.select("vec_id", F.posexplode("whitened").alias("place", "whitened"), "deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(F.array(*[F.lit(float(s)) for s in shares]).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
