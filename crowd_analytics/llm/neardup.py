@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm.text import LOWER, hashes_of, mix, portions, prefix_hashes, words_of
+from crowd_analytics.llm.text import LOWER, mix, portions, word_hashes, words_of
 from crowd_analytics.operators.graph import connected_labels
 from crowd_analytics.session import ensure_checkpoint_dir
 
@@ -42,7 +42,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     """
     data = LOWER[data]
     starts, ends, row = words_of(data, bounds)
-    word = hashes_of(*prefix_hashes(data), starts, ends)
+    word = word_hashes(data, starts, ends)
     n = np.bincount(row, minlength=len(bounds) - 1)
     first = np.cumsum(n) - n
     shingle = np.zeros(max(len(word) - SHINGLE + 1, 0), np.uint64)

@@ -1,8 +1,8 @@
 """Training sequences without padding: documents cut into pieces whose lengths are powers of two.
 
 A document of n tokens is cut by the binary digits of n, largest piece first. Each piece is a sequence
-of its own, so no sequence crosses documents, and pieces of equal length form buckets from which
-batches are drawn.
+of its own, so no sequence crosses documents. Pieces of equal length form a bucket with a range of
+sequence numbers of its own, from which batches of one shape are drawn.
 """
 
 from __future__ import annotations
@@ -17,55 +17,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crowd_analytics.llm.text import hashes_of, portions, prefix_hashes, words_of
+from crowd_analytics.llm.text import LOWER, portions, word_hashes, words_of
+
+
+# ASCII punctuation but the apostrophe, which may belong to an abbreviation.
+PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'))
+LETTERS = np.isin(np.arange(256), list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+
+
+def stems_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut off the punctuation at the end of words that end in a digit or a letter of Western Europe."""
+    last = np.maximum.accumulate(np.where(PUNCTUATION[data], -1, np.arange(len(data))))[ends - 1] if len(data) else ends
+    before, letter = data[np.maximum(last - 1, 0)], data[last]
+    plain = LETTERS[letter] | (before == 0xC3) & (letter != 0x97) & (letter != 0xB7)
+    cut = np.flatnonzero((last >= starts) & (last < ends - 1) & plain)
+    at = last[cut] + 1
+    return np.insert(starts, cut + 1, at), np.insert(ends, cut, at), np.insert(row, cut, row[cut])
 
 
 class WordCoder:
-    """Encodes texts word by word and remembers the words it has seen.
+    """Encodes texts word by word and remembers the ids of up to ``most`` words, in arrays of fixed size.
 
-    The tokenizer must not join words across white space.
+    The tokenizer must not join words across white space. If it ignores case and always parts letters from
+    punctuation, words that differ in these only are encoded once. Words are found by their hash in a
+    table with open addresses; once the arrays are full, the coder starts over.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end: int, remembered: int = 1_000_000):
-        self.tokenizer, self.end, self.remembered = tokenizer, end, remembered
+    def __init__(self, tokenizer: Tokenizer, end: int, most: int = 1 << 20):
+        self.tokenizer, self.end = tokenizer, end
+        self.table = np.empty(2 * most, np.int32)
+        self.keys, self.begin = np.empty(most, np.uint64), np.zeros(most + 1, np.uint32)
+        self.ids = np.empty(4 * most, np.uint32)
+        whole, letters, point = (tokenizer.encode(t, add_special_tokens=False).ids for t in ("Ab9\u00e9.", "ab9\u00e9", "."))
+        self.by_stem = whole == letters + point
         self.forget()
 
     def forget(self) -> None:
         """Start over with the end of a text as word 0."""
-        self.slots: dict[int, int] = {}
-        self.ids = np.full(1, self.end, np.uint32)
-        self.begin, self.size = np.zeros(1, np.int64), np.ones(1, np.int64)
-
-    def learn(self, keys: list[int], words: list[str]) -> None:
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.fromiter(map(len, coded), np.int64, len(coded))
-        self.slots.update(zip(keys, range(len(self.size), len(self.size) + len(keys))))
-        self.begin = np.r_[self.begin, len(self.ids) + np.cumsum(size) - size]
-        self.size = np.r_[self.size, size]
-        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, size.sum())]
+        self.table.fill(-1)
+        self.known, self.begin[1], self.ids[0], self.keys[0] = 1, 1, self.end, 0
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1."""
+        found, todo, step = np.full(len(keys), -1, np.int32), np.arange(len(keys)), 0
+        while len(todo):
+            there = self.table[(keys[todo] + np.uint64(step)) % np.uint64(len(self.table))]
+            same = (there >= 0) & (self.keys[there] == keys[todo])
+            found[todo[same]] = there[same]
+            todo, step = todo[(there >= 0) & ~same], step + 1
+        return found
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> bool:
+        """Remember new words; False if there is no room."""
+        # words of plain letters need no preparation, which is most of the work
+        plain = [self.by_stem and w.isascii() and w.isalpha() for w in words]
+        rest = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        split = self.tokenizer.model.tokenize
+        coded = [[t.id for t in split(w)] if p else next(rest).ids for w, p in zip(words, plain)]
+        ends = self.begin[self.known] + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
+        if self.known + len(keys) >= len(self.keys) or ends[-1] > len(self.ids):
+            return False
+        new = np.arange(self.known, self.known + len(keys), dtype=np.int32)
+        self.ids[self.begin[self.known]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.uint32)
+        self.begin[new + 1], self.keys[new] = ends, keys
+        self.known += len(keys)
+        step = 0
+        while len(new):
+            place = (self.keys[new] + np.uint64(step)) % np.uint64(len(self.table))
+            free = self.table[place] < 0
+            self.table[place[free]] = new[free]
+            new, step = new[self.table[place] != new], step + 1
+        return True
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each text followed by the end, laid end to end, and their bounds."""
-        if len(self.slots) > self.remembered:
-            self.forget()
         starts, ends, row = words_of(data, bounds)
-        keys, first, word = np.unique(hashes_of(*prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.slots]
-        if new:
+        if self.by_stem:
+            data = LOWER[data]
+            starts, ends, row = stems_of(data, starts, ends, row)
+        keys, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        found = self.find(keys)
+        new = np.flatnonzero(found < 0)
+        if len(new):
             whole = data.tobytes()
-            self.learn([keys[k] for k in new], [whole[a:b].decode() for a, b in zip(
-                starts[first[new]].tolist(), ends[first[new]].tolist())])
-        slot = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[word]
+            words = [whole[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            if not self.learn(keys[new], words):
+                self.forget()
+                if len(keys) > len(self.keys) // 2 or len(data) > len(self.ids) // 2:  # one text may hold more than there is room for
+                    return WordCoder(self.tokenizer, self.end, 2 * max(len(keys), len(data))).encode(data, bounds)
+                return self.encode(data, bounds)
+            found = self.find(keys)
         n_words = np.bincount(row, minlength=len(bounds) - 1)
-        slot = np.insert(slot, np.cumsum(n_words), 0)
-        length = self.size[slot]
+        slot = np.insert(found[word], np.cumsum(n_words), 0)
+        length = (self.begin[slot + 1] - self.begin[slot]).astype(np.int64)
         at = np.cumsum(length) - length
         ids = self.ids[np.repeat(self.begin[slot] - at, length) + np.arange(length.sum())]
         return ids, np.r_[0, np.r_[at, len(ids)][np.cumsum(n_words + 1)]]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def coder_for(definition: str, end: int) -> WordCoder:
     """A worker process keeps its coder, with the words it has seen, from task to task."""
     tokenizer = Tokenizer.from_str(definition)
@@ -83,8 +133,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end: int = 2, longest:
     """Cut every text (columns doc_id, text) into sequences of 1, 2, 4 ... ``longest`` tokens.
 
     Returns one row per piece: doc_id, start (tokens of the document before it), length, ids
-    (little-endian 32-bit numbers), doc_tokens, sequence_id, offset (always 0). ``end`` follows every
-    text; null and empty texts consist of it alone. ``longest`` is a power of two.
+    (little-endian 32-bit numbers), doc_tokens, sequence_id, offset (always 0). ``sequence_id`` divided by
+    2**58 and rounded down is the binary logarithm of the length. ``end`` follows every text; null and empty
+    texts consist of it alone. ``longest`` is a power of two.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -106,4 +157,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end: int = 2, longest:
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
-    return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    bucket = F.length(F.bin("length")) - 1
+    return pieces.withColumn("sequence_id", bucket * F.lit(1 << 58) + F.monotonically_increasing_id()).withColumn(
+        "offset", F.lit(0).cast("long"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, answers_of, in_blocks, requests
-from crowd_analytics.llm.text import LOWER, fold_of, hashes_of, mix, portions, prefix_hashes, words_of
+from crowd_analytics.llm.text import LOWER, fold_of, mix, portions, word_hashes, words_of
 from crowd_analytics.session import new_run_dir
 
 END = np.uint64(0x5DEECE66D)  # the token behind the last word of a text, and the state before the first
@@ -32,7 +32,7 @@ def tokens_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         data = LOWER[data]
         starts, ends, row = words_of(data, bounds)
         n = np.bincount(row, minlength=len(bounds) - 1)
-        found.append(np.insert(hashes_of(*prefix_hashes(data), starts, ends), np.cumsum(n), END))
+        found.append(np.insert(word_hashes(data, starts, ends), np.cumsum(n), END))
         counts.append(n + 1)
     return np.concatenate(found), np.r_[0, np.cumsum(np.concatenate(counts))]
 

@@ -97,6 +97,29 @@ def hashes_of(sums: np.ndarray, inverse: np.ndarray, starts: np.ndarray, ends: n
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte range that also tells long words apart whose sums agree modulo 2**64.
+
+    There are such words, built from two letters. A second polynomial modulo a prime separates them.
+    """
+    powers, inverse = prime_powers(1 << max(len(data), 1).bit_length())
+    sums = np.r_[0, np.cumsum((data.astype(np.int64) + 1) * powers[:len(data)])]
+    second = (sums[ends] - sums[starts]) % PRIME * inverse[starts] % PRIME
+    return mix(hashes_of(*prefix_hashes(data), starts, ends) ^ second.astype(np.uint64))
+
+
+@lru_cache(maxsize=1)
+def prime_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n + 1 powers of a number and of its inverse modulo ``PRIME``."""
+    found = []
+    for factor in (RADIX, pow(RADIX, -1, PRIME)):
+        powers = np.ones(1, np.int64)
+        while len(powers) <= n:
+            powers = np.r_[powers, powers * pow(factor, len(powers), PRIME) % PRIME]
+        found.append(powers[:n + 1])
+    return tuple(found)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Finaliser that spreads every input bit over all output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -106,3 +129,4 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
+PRIME, RADIX = (1 << 31) - 1, 48271

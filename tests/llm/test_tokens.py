@@ -48,3 +48,19 @@ def test_byte_bpe_round_trip(spark, ranks):
 def test_ranks_file_format(tmp_path):
     (tmp_path / "ranks").write_bytes(base64.b64encode(b" a") + b" 7\n")
     assert bytebpe.read_ranks(str(tmp_path / "ranks")) == {"2061": 7}
+
+
+def test_words_with_equal_sums_get_their_own_ids(spark):
+    """Made-up words of two letters whose polynomial sums agree modulo 2**64, and more words than the coder remembers."""
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    one = "".join("ab"[bin(k).count("1") % 2] for k in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    coder = packing.WordCoder(tokenizer, 2, most=64)
+    for text in (one, other, " ".join(f"w{k}" for k in range(50)), " ".join(f"v{k}" for k in range(200)),
+                 "it's. DON'T! a'.b c'd, x…. É. ×. ÷.. ß§. <|endoftext|> 'S's 12.34. 日本。. ñ!?! ''. K. İ. \x7f.",
+                 " ".join(f"a{chr(k)}.!" for k in range(33, 900)), f"{other} {one} w3"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, bounds = coder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2] and bounds.tolist() == [0, len(ids)]
