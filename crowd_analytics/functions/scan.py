@@ -46,3 +46,21 @@ def running_agg(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     return (staged.join(carries, [*keys, "_chunk"], "inner")
             .withColumn(out, _combine(kind, F.col("_carry"), F.col("_inner")))
             .drop("_chunk", "_val", "_inner", "_carry"))
+
+
+def numbered(df: DataFrame, order: list[str], out: str, path: str) -> DataFrame:
+    """Add column ``out``: 0, 1, 2 ... in ``order``, without bringing all rows into one task.
+
+    Rows are sorted in ranges and stored under ``path``. A range then starts at the number of rows in the
+    ranges before it.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_range", F.spark_partition_id()).withColumn("_row", row).write.parquet(path))
+    stored = df.sparkSession.read.parquet(path)
+    starts, total = [], 0
+    for r in stored.groupBy("_range").count().orderBy("_range").collect():
+        starts.append((r["_range"], total))
+        total += r["count"]
+    starts = df.sparkSession.createDataFrame(starts, "_range int, _start bigint")
+    return stored.join(F.broadcast(starts), "_range").withColumn(out, F.col("_start") + F.col("_row")).drop("_range", "_row", "_start")

@@ -57,3 +57,30 @@ def customer_upsert(customers: DataFrame, customer_records: DataFrame) -> DataFr
                        F.col("Age").alias("age"), F.col("Address").alias("address"),
                        F.round(F.col("Salary"), 2).try_cast("decimal(12,2)").alias("salary")))
     return merge_latest(customers, exports, "cust_id", ["file_name", "record_no"])
+
+
+def friend_upsert(friends: DataFrame, friend_exports: DataFrame) -> DataFrame:
+    """Friendships with new and changed export rows applied; the latest (file, line) wins."""
+    valid = friend_exports.filter(F.col("friend_rel").isNotNull() & F.col("person_id").isNotNull() & F.col("my_friend").isNotNull())
+    return merge_latest(friends, valid, "friend_rel", ["file_name", "line_no"])
+
+
+def purchase_upsert(purchases: DataFrame, purchase_records: DataFrame) -> DataFrame:
+    """Purchases with records from the quoted CSV exports applied; the latest (file, record) wins.
+
+    Values that are not numbers of the column's kind become null, and totals are rounded to cents.
+    """
+    def number(name: str, kind: str):
+        text = purchase_records.schema[name].dataType.simpleString() == "string"
+        value = F.trim(name).try_cast("double") if text else F.col(name)
+        if kind == "double":
+            return value.cast("double")
+        whole = (F.trim(name) if text else value).try_cast(kind)
+        return F.when(whole == value, whole)
+
+    exports = (purchase_records.select(
+        "file_name", "record_no", number("TransID", "bigint").alias("trans_id"), number("CustID", "bigint").alias("cust_id"),
+        F.round(number("TransTotal", "double"), 2).try_cast("decimal(12,2)").alias("trans_total"),
+        number("TransNumItems", "int").alias("trans_num_items"), F.col("TransDesc").cast("string").alias("trans_desc"))
+        .filter("trans_id IS NOT NULL"))
+    return merge_latest(purchases, exports, "trans_id", ["file_name", "record_no"])

@@ -34,7 +34,7 @@ def count_written(spark: SparkSession, path: str, like: DataFrame, sep: str, hea
     return read_csv(spark, path, schema=schema, header=header, multiline=True, sep=sep).count()
 
 
-def _run_tasks(spark: SparkSession, out: str, tasks: list[tuple[str, Callable[[], DataFrame]]],
+def run_tasks(spark: SparkSession, out: str, tasks: list[tuple[str, Callable[[], DataFrame]]],
                sep: str, header: bool):
     """Write each task's answer to ``out/<task>``; never overwrite. Returns per-task outcomes."""
     outcomes = []
@@ -61,9 +61,15 @@ def _social_inputs(spark, folder):
 
 def social_batch_tasks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Questions A-H in their batch meanings, each written tab-separated, key first."""
-    profiles, friends, visits = _social_inputs(spark, folder)
     out = out_dir or new_run_dir(spark, "social_batch_tasks")
-    tasks = [
+    outcomes = run_tasks(spark, out, social_questions(*_social_inputs(spark, folder)), sep="\t", header=False)
+    return spark.createDataFrame([(t, r, ok) for t, r, ok, _ in outcomes],
+                                 "task string, rows_written bigint, succeeded boolean")
+
+
+def social_questions(profiles: DataFrame, friends: DataFrame, visits: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """Questions A-H in their batch meanings."""
+    return [
         ("A", lambda: social.people_by_nationality(profiles, "Grenada", ignore_case=True)),
         ("B", lambda: social.top_pages(visits, profiles, 10)),
         ("C", lambda: social.people_per_country(profiles)),
@@ -73,9 +79,6 @@ def social_batch_tasks(spark: SparkSession, folder: str, out_dir: str | None = N
         ("G", lambda: social.inactive_by_friendship(profiles, friends, AS_OF, 14)),
         ("H", lambda: social.friend_counts(profiles, friends)),
     ]
-    outcomes = _run_tasks(spark, out, tasks, sep="\t", header=False)
-    return spark.createDataFrame([(t, r, ok) for t, r, ok, _ in outcomes],
-                                 "task string, rows_written bigint, succeeded boolean")
 
 
 def social_script_tasks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -92,7 +95,7 @@ def social_script_tasks(spark: SparkSession, folder: str, out_dir: str | None =
         ("G", lambda: social.stale_visitors(visits, profiles, AS_OF, 14)),
         ("H", lambda: social.popular_people(profiles, friends)),
     ]
-    outcomes = _run_tasks(spark, out, tasks, sep=",", header=False)
+    outcomes = run_tasks(spark, out, tasks, sep=",", header=False)
     return spark.createDataFrame([(t, r) for t, r, _, _ in outcomes], "task string, rows_written bigint")
 
 
@@ -109,7 +112,7 @@ def tracing_batch_queries(spark: SparkSession, folder: str, out_dir: str | None
         ("4", lambda: tracing.table_health(attendees)),
         ("5", lambda: tracing.exposed_attendees(roster, reports)),
     ]
-    outcomes = _run_tasks(spark, out, tasks, sep=",", header=False)
+    outcomes = run_tasks(spark, out, tasks, sep=",", header=False)
     return spark.createDataFrame([(int(t), r) for t, r, _, _ in outcomes], "query int, rows_written bigint")
 
 
@@ -144,10 +147,13 @@ WHERE s.total_spent > c.salary
 
 def purchase_sql_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Answer T1-T4 as SQL over registered views; write each as CSV with a header."""
-    customers = load(spark, folder, "customers")
-    purchases = load(spark, folder, "purchases")
-    out = out_dir or new_run_dir(spark, "purchase_sql_batch")
+    return answer_purchase_questions(spark, load(spark, folder, "customers"), load(spark, folder, "purchases"),
+                                     out_dir or new_run_dir(spark, "purchase_sql_batch"))
+
+
+def answer_purchase_questions(spark: SparkSession, customers: DataFrame, purchases: DataFrame, out: str) -> DataFrame:
+    """Write the answers of T1-T4 to folders in ``out`` and count their rows."""
     tables = {"customers": customers, "purchases": purchases}
     tasks = [(q, (lambda sql=sql: shop.run_sql(spark, sql, tables))) for q, sql in PURCHASE_QUESTIONS.items()]
-    outcomes = _run_tasks(spark, out, tasks, sep=",", header=True)
+    outcomes = run_tasks(spark, out, tasks, sep=",", header=True)
     return spark.createDataFrame([(t, r) for t, r, _, _ in outcomes], "question string, rows_written bigint")

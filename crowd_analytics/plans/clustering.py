@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowd_analytics.functions.scan import numbered
 from crowd_analytics.operators import clustering as km
 from crowd_analytics.session import new_run_dir
+from crowd_analytics.sources.landing import read_points
 from crowd_analytics.sources.tables import load
 
 MAX_ITERATIONS = 20
@@ -76,18 +78,40 @@ def kmeans_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -
     Each part replaces what an earlier run wrote to the same folder.
     """
     points, seeds = _inputs(spark, folder)
-    out = out_dir or new_run_dir(spark, "kmeans_batch")
     trained = km.kmeans_converged(points, seeds, MAX_ITERATIONS, TOL)
+    return write_clustering(spark, points, trained, out_dir or new_run_dir(spark, "kmeans_batch"))
+
+
+def write_clustering(spark: SparkSession, points: DataFrame, trained: km.Trained, out: str) -> DataFrame:
+    """Write centroids, status and labelled points as text below ``out``; return the centroids."""
     result = km.trained_frame(spark, trained)
     km.centroid_lines(result).coalesce(1).write.mode("overwrite").text(f"{out}/centroids")
     status = "true" if trained.converged else "false"
     (spark.createDataFrame([(f"Converged: {status}",)], "value string")
      .coalesce(1).write.mode("overwrite").text(f"{out}/status"))
-    (km.labelled_point_lines(km.assign_clusters(points, trained.centroids))
+    (km.labelled_point_lines(km.with_nearest(km.usable_points(points), trained.centroids))
      .write.mode("overwrite").text(f"{out}/labelled_points"))
     return result
 
 
+def kmeans_from_text(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Cluster the points of headerless text files from a seed file, and write what ``kmeans_batch`` writes.
+
+    Valid seed lines are numbered in the order of their files. Returns the centroids with their numbers of
+    points; without a valid seed there are no rows and nothing is written.
+    """
+    out = out_dir or new_run_dir(spark, "kmeans_from_text")
+    lines = load(spark, folder, "upload_lines")
+    points = read_points(lines, "points/")
+    seeds = numbered(read_points(lines, "seeds/"), ["file_name", "line_no"], "cluster_id", new_run_dir(spark, "seeds"))
+    if seeds.isEmpty():
+        return spark.createDataFrame([], "cluster_id int, x double, y double, converged boolean, iterations int, points bigint")
+    trained = km.kmeans_converged(points, seeds, MAX_ITERATIONS, TOL)
+    result = write_clustering(spark, points, trained, out)
+    sizes = km.with_nearest(points, trained.centroids).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("points"))
+    return result.join(sizes, "cluster_id", "left").select(*result.columns, F.coalesce("points", F.lit(0)).cast("bigint").alias("points"))
+
+
 def kmeans_single_step(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One distributed step from the seeds, written as '<id>,<x>,<y>' lines and read back."""
     points, seeds = _inputs(spark, folder)

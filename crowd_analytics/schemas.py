@@ -84,11 +84,15 @@ PURCHASES = T.StructType([
     T.StructField("trans_desc", T.StringType()),
 ])
 
+VISIT_FEED = T.StructType([*ACCESS_LOGS.fields, T.StructField("received_at", T.TimestampNTZType())])
+
 BY_TABLE = {
     "profiles": PROFILES,
     "friends": FRIENDS,
     "access_logs": ACCESS_LOGS,
+    "visit_feed": VISIT_FEED,
     "landing_lines": LANDING_LINES,
+    "upload_lines": LANDING_LINES,
     "points": POINTS,
     "initial_centroids": CENTROIDS,
     "attendees": ATTENDEES,

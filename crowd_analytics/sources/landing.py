@@ -209,23 +209,50 @@ def read_quoted_csv(lines: DataFrame, prefix: str, header: list[str], types: dic
     return parsed.select("file_name", "record_no", *cols)
 
 
-def customer_headers(lines: DataFrame) -> DataFrame:
-    """file_name, header: the first line of every customer file."""
-    first = _with_prefix(lines, [CUSTOMER_PREFIX]).filter("line_no = 1")
+def csv_headers(lines: DataFrame, prefix: str) -> DataFrame:
+    """file_name, header: the first line of every file of a kind."""
+    first = _with_prefix(lines, [prefix]).filter("line_no = 1")
     return first.select("file_name", F.regexp_replace("line", "\r$", "").alias("header"))
 
 
-def read_customer_csv(lines: DataFrame, with_source: bool = False) -> DataFrame:
-    """Customer records from the quoted CSV exports, columns named by each file's header.
+def read_named_csv(lines: DataFrame, prefix: str, columns: list[str], types: dict[str, str]) -> DataFrame:
+    """file_name, record_no and ``columns`` of quoted CSV exports, matched by the names in each file's header.
 
-    Files may quote their column names or order them differently; values are matched by name.
+    Files may quote their column names or order them differently. A column that a file lacks is null.
     """
-    headers = customer_headers(lines)
+    headers = csv_headers(lines, prefix)
     kinds = sorted(r.header for r in headers.select("header").distinct().collect())
     names = {text: [name.strip() for name in next(csv.reader([text]), [])] for text in kinds}
     parts = [read_quoted_csv(lines.join(headers.filter(F.col("header") == text), "file_name", "left_semi"),
-                             CUSTOMER_PREFIX, names[text], CUSTOMER_TYPES) for text in kinds]
+                             prefix, names[text], types) for text in kinds]
     if not parts:
-        parts = [read_quoted_csv(lines, CUSTOMER_PREFIX, CUSTOMER_COLUMNS, CUSTOMER_TYPES)]
-    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        parts = [read_quoted_csv(lines, prefix, columns, types)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def read_customer_csv(lines: DataFrame, with_source: bool = False) -> DataFrame:
+    """Customer records from the quoted CSV exports, columns named by each file's header."""
+    df = read_named_csv(lines, CUSTOMER_PREFIX, CUSTOMER_COLUMNS, CUSTOMER_TYPES)
     return df if with_source else df.drop("file_name", "record_no")
+
+
+PURCHASE_PREFIX = "purchases/"
+PURCHASE_COLUMNS = ["TransID", "CustID", "TransTotal", "TransNumItems", "TransDesc"]
+
+
+def read_purchase_csv(lines: DataFrame) -> DataFrame:
+    """Purchase records from the quoted CSV exports as text: file_name, record_no, then the columns in one order."""
+    return (read_named_csv(lines, PURCHASE_PREFIX, PURCHASE_COLUMNS, {})
+            .select("file_name", "record_no", *PURCHASE_COLUMNS))
+
+
+# --- headerless points -------------------------------------------------------------------
+
+
+def read_points(lines: DataFrame, prefix: str) -> DataFrame:
+    """file_name, line_no, x and y of every line that is two plain decimal numbers with a comma between them."""
+    fields = F.transform(F.split("line", ",", -1), lambda f: strip_ws(f))
+    number = r"^-?[0-9]+(\.[0-9]+)?$"
+    valid = (F.size("fields") == 2) & F.forall("fields", lambda f: f.rlike(number))
+    return (_with_prefix(lines, [prefix]).withColumn("fields", fields).filter(valid)
+            .select("file_name", "line_no", F.get("fields", F.lit(0)).try_cast("double").alias("x"), F.get("fields", F.lit(1)).try_cast("double").alias("y")))

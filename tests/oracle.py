@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["profiles", "friends", "access_logs", "landing_lines", "points", "initial_centroids",
-          "attendees", "illness_reports", "customers", "purchases"]
+          "attendees", "illness_reports", "customers", "purchases", "visit_feed", "upload_lines"]
 
 
 def duck(folder: str, sql: str):

@@ -14,6 +14,12 @@ CASES = [
     (activity.late_visits, activity.LATE_VISITS_SQL),
     (activity.friend_circles, activity.FRIEND_CIRCLES_SQL),
     (activity.link_audit, activity.LINK_AUDIT_SQL),
+    (activity.influence_scores, activity.INFLUENCE_SCORES_SQL),
+    (activity.friend_suggestions, activity.FRIEND_SUGGESTIONS_SQL),
+    (activity.visits_after_friendship, activity.VISITS_AFTER_FRIENDSHIP_SQL),
+    (activity.newest_friend_at_visit, activity.NEWEST_FRIEND_AT_VISIT_SQL),
+    (activity.busiest_moments, activity.BUSIEST_MOMENTS_SQL),
+    (activity.rolling_visitors, activity.ROLLING_VISITORS_SQL),
 ]
 
 
@@ -23,7 +29,7 @@ def test_matches_sql(spark, job, sql, scale):
     folder = sf_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
-    check(job(spark, folder), folder, sql)
+    check(job(spark, folder), folder, sql, float_tol=1e-12 if job is activity.influence_scores else 0.0)
 
 
 def _visits(spark, rows):
