@@ -38,10 +38,13 @@ def generate_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return _like(spark, folder, "purchases", generate.generate_purchases(spark, 3000, 500, 42))
 
 
-def generated_tracing_benchmark(spark: SparkSession, folder: str, n: int = 1_500_000,
+def generated_tracing_benchmark(spark: SparkSession, folder: str, least: int = 1_500_000,
                                 out_dir: str | None = None) -> DataFrame:
-    """Generate ``n`` attendees, store them with roster and reports split off, and time the
-    five tracing questions on them. Returns (query, rows, seconds) per question."""
+    """Time the five tracing questions on made-up attendees, as many as the stored table has but at least ``least``.
+
+    The attendees are stored with roster and reports split off. Returns query (1 to 5), answer_rows and seconds.
+    """
+    n = max(least, load(spark, folder, "attendees").count())
     out = out_dir or new_run_dir(spark, "tracing_benchmark")
     attendees = conform(generate.generate_attendees(spark, n, 100, 0.05, 42), schemas.ATTENDEES)
     attendees.write.mode("overwrite").parquet(f"{out}/attendees")
@@ -52,15 +55,15 @@ def generated_tracing_benchmark(spark: SparkSession, folder: str, n: int = 1_500
     roster = spark.read.parquet(f"{out}/roster")
     reports = spark.read.parquet(f"{out}/reports")
     questions = [
-        ("sick_attendees", lambda: tracing.sick_attendees(stored)),
-        ("reported_attendees", lambda: tracing.reported_attendees(roster, reports)),
-        ("attendees_at_sick_tables", lambda: tracing.attendees_at_sick_tables(stored)),
-        ("table_health", lambda: tracing.table_health(stored)),
-        ("exposed_attendees", lambda: tracing.exposed_attendees(roster, reports)),
+        lambda: tracing.sick_attendees(stored),
+        lambda: tracing.reported_attendees(roster, reports),
+        lambda: tracing.attendees_at_sick_tables(stored),
+        lambda: tracing.table_health(stored),
+        lambda: tracing.exposed_attendees(roster, reports),
     ]
     results = []
-    for name, build in questions:
+    for query, build in enumerate(questions, start=1):
         started = time.perf_counter()
         rows = build().count()
-        results.append((name, int(rows), round(time.perf_counter() - started, 3)))
-    return spark.createDataFrame(results, "query string, rows bigint, seconds double")
+        results.append((query, int(rows), time.perf_counter() - started))
+    return spark.createDataFrame(results, "query int, answer_rows bigint, seconds double")

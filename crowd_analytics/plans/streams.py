@@ -86,9 +86,9 @@ def table_status_stream(spark: SparkSession, folder: str, run_dir: str | None =
 def overspender_alerts_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "overspender_alerts_stream")
     q = shop.start_overspender_alerts(stream_table(spark, folder, "purchases"),
-                                      load(spark, folder, "customers"), f"{run}/alerts", f"{run}/_checkpoint")
+                                      load(spark, folder, "customers"), f"{run}/overspenders", f"{run}/_checkpoint")
     run_available(q)
-    return shop.read_alerts(spark.read.parquet(f"{run}/alerts"))
+    return shop.read_alerts(spark, f"{run}/overspenders")
 
 
 def purchases_upsert_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -66,6 +66,18 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def in_partitions_of(rows: DataFrame, stored: DataFrame, part: str, most: int = 10_000) -> DataFrame:
+    """The rows of ``stored`` in the partitions that ``rows`` names, so that only those are read.
+
+    Beyond ``most`` partitions their names are joined instead of put into the plan.
+    """
+    named = rows.select(part).distinct()
+    values = [r[0] for r in named.limit(most + 1).collect()]
+    if len(values) > most:
+        return stored.join(named, part, "left_semi")
+    return stored.filter(F.col(part).isin([v for v in values if v is not None]))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written to ``path`` to the end."""
     return bool(finished_copies(spark, path))
@@ -126,7 +138,7 @@ def insert_new(batch: DataFrame, path: str, keys: list[str], part: str,
     new = batch.dropDuplicates(keys)
     stored = read_if_exists(spark, path)
     if stored is not None:
-        new = new.join(stored.select(part, *keys), [part, *keys], "left_anti")
+        new = new.join(in_partitions_of(batch, stored, part).select(part, *keys), [part, *keys], "left_anti")
     order = [part, *(cluster or [])]
     new = new.repartitionByRange(*order).sortWithinPartitions(*order)
     new.write.mode("append").partitionBy(part).parquet(path)
@@ -149,7 +161,7 @@ def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], st
         return best.select(key, *[F.col("_best")[c].alias(c) for c in (*rank, *others)])
 
     def with_stored() -> DataFrame:
-        kept = stored.join(batch.select(part).distinct(), part, "left_semi")
+        kept = in_partitions_of(batch, stored, part)
         return merged(kept.select(*batch.columns).unionByName(batch))
 
     if stored is None:
@@ -161,11 +173,10 @@ def upsert(batch: DataFrame, path: str, key: str, part: str, rank: list[str], st
 def replace_partitions(df: DataFrame, path: str, part: str) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for, keeping the others.
 
-    Rows are grouped by partition first, so each partition is written as one
-    file by one task (partitions here are bounded: an id range or a month of
-    hourly rows).
+    Rows are grouped by partition first, so each partition is written as few
+    files; a large one is split over several tasks.
     """
-    df.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    df.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
 def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging: str, batch_id: int) -> None:
@@ -180,7 +191,7 @@ def replace_rows(new_rows: DataFrame, path: str, part: str, scope: str, staging:
     if stored is None:
         replace_partitions(new_rows, path, part)
         return
-    kept = (stored.join(new_rows.select(part).distinct(), part, "left_semi")
+    kept = (in_partitions_of(new_rows, stored, part)
             .join(new_rows.select(scope).distinct(), scope, "left_anti")
             .select(*new_rows.columns))
     swap_in(lambda: kept.unionByName(new_rows), path, part, staging, batch_id, spark)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowd_analytics.streaming.tables import is_complete, read_if_exists, replace_partitions, write_batch_part, write_first_copy
+from crowd_analytics.streaming.tables import in_partitions_of, is_complete, read_if_exists, replace_partitions, write_batch_part, write_first_copy
 
 BUCKETS = 64
 
@@ -69,7 +69,7 @@ def start_exposure_alerts(reports: DataFrame, attendees: DataFrame, alerts: str,
         reported = spark.read.parquet(f"{state}/reported").select("id")
         first_at = (spark.read.parquet(f"{state}/table_first").groupBy("table_id")
                     .agg(F.min("first_at").alias("first_exposed_at")))
-        rebuilt = (seated.join(touched, "bucket", "left_semi")
+        rebuilt = (in_partitions_of(touched, seated, "bucket")
                    .join(first_at, "table_id", "inner")
                    .join(reported, "id", "left_anti")
                    .select("id", "name", "first_exposed_at", "bucket"))
@@ -107,7 +107,7 @@ def start_table_status(reports: DataFrame, attendees: DataFrame, status: str, st
         earlier = read_if_exists(spark, f"{state}/pairs")
         fresh = pairs
         if earlier is not None:
-            seen = (earlier.join(pairs.select("bucket").distinct(), "bucket", "left_semi")
+            seen = (in_partitions_of(pairs, earlier, "bucket")
                     .filter(F.col("batch") < batch_id).select("table_id", "id"))
             fresh = pairs.join(seen, ["table_id", "id"], "left_anti")
         new_reporters = fresh.groupBy("table_id").agg(F.count(F.lit(1)).alias("new_reporters"))

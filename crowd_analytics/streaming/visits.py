@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowd_analytics.sources import landing
-from crowd_analytics.streaming.tables import insert_new, instant, is_complete, replace_rows, upsert, write_first_copy
+from crowd_analytics.streaming.tables import in_partitions_of, insert_new, instant, is_complete, replace_rows, upsert, write_first_copy
 
 VISIT_COLUMNS = ["access_id", "by_who", "what_page", "access_type", "access_time"]
 ID_BUCKET = 1_000_000
@@ -71,7 +71,7 @@ def start_hourly_visits(visits: DataFrame, clean: str, output: str, checkpoint:
         rows = _with_month(df.select(*VISIT_COLUMNS))
         insert_new(rows, clean, ["access_id"], "month", ["access_time"])
         days = rows.select("month", F.to_date("access_time").alias("day")).distinct()
-        stored = (spark.read.parquet(clean).join(days.select("month").distinct(), "month", "left_semi")
+        stored = (in_partitions_of(rows, spark.read.parquet(clean), "month")
                   .withColumn("day", F.to_date("access_time"))
                   .join(days.select("day"), "day", "left_semi"))
         hourly = (stored.groupBy(F.window("access_time", "1 hour").alias("w"))

@@ -12,7 +12,7 @@ from crowd_analytics.plans import purchases as shop_plans
 from crowd_analytics.plans import streams
 from crowd_analytics.sources.tables import load
 from crowd_analytics.streaming import shop, tracing, visits
-from crowd_analytics.streaming.tables import run_available, stream_folder, upsert
+from crowd_analytics.streaming.tables import in_partitions_of, run_available, stream_folder, upsert
 from tests.conftest import sf_dir
 from tests.oracle import check, duck, rows_of, same_multiset
 
@@ -107,7 +107,20 @@ def test_overspender_alerts_survive_restarts(spark, folder):
     customers = load(spark, folder, "customers")
     _run_with_stops(lambda cb: shop.start_overspender_alerts(
         stream_folder(spark, src, "purchases", 1), customers, f"{run}/a", f"{run}/ck", on_batch=cb))
-    check(shop.read_alerts(spark.read.parquet(f"{run}/a")), folder, shop_plans.OVERSPENDERS_SQL)
+    check(shop.read_alerts(spark, f"{run}/a"), folder, shop_plans.OVERSPENDERS_SQL)
+    alerts = [r.cust_id for r in spark.read.parquet(f"{run}/a/alerts").collect()]
+    assert len(alerts) == len(set(alerts))  # whatever the later totals, one alert each
+
+
+def test_merges_read_only_touched_partitions(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(100).selectExpr("id", "id % 10 AS part").write.partitionBy("part").parquet(f"{run}/t")
+    rows = spark.createDataFrame([(1, 3), (2, 7), (3, None)], "id long, part int")
+    kept = in_partitions_of(rows, spark.read.parquet(f"{run}/t"), "part")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [part#" in plan and "IN (3,7)" in plan
+    assert {r.part for r in kept.collect()} == {3, 7}
+    assert kept.count() == in_partitions_of(rows, spark.read.parquet(f"{run}/t"), "part", most=1).count() == 20
 
 
 def test_tracing_streams_survive_restarts(spark, folder):
