@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,15 @@ def requests(block: int, kind: int, keys: np.ndarray, values: np.ndarray, bucket
         yield {"kind": kind, "bucket": bucket, "block": block, "keys": sent[own].tobytes(), "values": values[own].tobytes()}
 
 
+def packed(data: bytes) -> bytes:
+    """``data`` compressed more closely than Spark compresses what it sends."""
+    return zstandard.compress(data, 1)
+
+
+def unpacked(data: bytes) -> bytes:
+    return zstandard.decompress(data)
+
+
 def answers_of(table: pa.Table, kind: int, dtype: type) -> np.ndarray:
     """What the buckets answered to a block, in order of its sorted keys."""
     rows = [(b, v) for k, b, v in zip(*(table.column(c).to_pylist() for c in ("kind", "bucket", "values"))) if k == kind]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, answers_of, in_blocks, requests
+from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, answers_of, in_blocks, packed, requests, unpacked
 from crowd_analytics.llm.text import hashes_of, mix, prefix_hashes, utf8
 
 LENGTH, ANCHOR = 50, 32
@@ -220,10 +220,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         sent = np.hstack([around, before[first][:, None].astype(np.uint8), behind[first][:, None].astype(np.uint8)])
         rows = requests(texts.column("block")[0].as_py(), PLACES, block.key[own[first]], block.ids[block.row[own[first]]],
                         blocks, sent)
-        return pa.Table.from_pylist(list(rows), REQUEST_SCHEMA)
+        return pa.Table.from_pylist([row | {"keys": packed(row["keys"]), "values": packed(row["values"])} for row in rows],
+                                    REQUEST_SCHEMA)
 
     def compare_places(table: pa.Table) -> pa.Table:
-        keys, owner = table.column("keys").to_pylist(), table.column("values").to_pylist()
+        keys, owner = ([unpacked(v) for v in table.column(c).to_pylist()] for c in ("keys", "values"))
         sent = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, WIDTH + 2)
         owner = np.frombuffer(b"".join(owner), np.int64)
         found = np.zeros(len(sent), np.uint32)

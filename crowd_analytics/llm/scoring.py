@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, answers_of, in_blocks, requests
+from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, answers_of, in_blocks, packed, requests, unpacked
 from crowd_analytics.llm.text import LOWER, fold_of, mix, portions, word_hashes, words_of
 from crowd_analytics.session import new_run_dir
 
@@ -51,13 +51,13 @@ def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> list[tuple[int, np.ndarra
 
 
 def in_planes(values: np.ndarray) -> bytes:
-    """The first byte of all values, then the second of all, and so on: small numbers then compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The first byte of all values, then the second of all, and so on, compressed: small numbers take little room."""
+    return packed(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
     """The values that ``in_planes`` was given."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(unpacked(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
@@ -96,6 +96,28 @@ def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
         count, "kind int, bucket long, block long, values binary, types long, tokens long, once long, twice long")
 
 
+def root_weights(count: np.ndarray, discount: float, types: int, total: int) -> np.ndarray:
+    """Weights of the root's arcs; what seen words give up is the weight of an unknown word."""
+    return np.where(count > 0, count - discount, discount * max(types, 1)) / max(total, 1)
+
+
+def walk(pairs: np.ndarray, triples: np.ndarray, passed_one: np.ndarray, passed_two: np.ndarray,
+         root: np.ndarray) -> np.ndarray:
+    """The weight of each token's way through the automaton.
+
+    A token is read from the state of the two words before it. If training texts never passed that arc, the
+    failure arc leads to the state of one word, and from there to the root. A state's failure arc weighs
+    F / (passed + F), and an arc that exists weighs its share of the passages on top of what the way over
+    the failure arc weighs.
+    """
+    weight = root.copy()
+    for count, passed, failures in ((pairs, passed_one, FAILURES[PAIRS]), (triples, passed_two, FAILURES[TRIPLES])):
+        weight *= failures / (passed + failures)
+        arc = count > 0
+        weight[arc] += count[arc] / (passed[arc] + failures)
+    return weight
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text, train) with a model of the rows marked ``train``.
 
@@ -127,10 +149,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         c = counts[WORDS]
         # training texts pass the state before a first word once each, as often as they end
         starts = c[bounds[1:] - 1][0]
-        step = np.where(c > 0, c - discount, discount * max(types, 1)) / max(total, 1)
-        for kind in (PAIRS, TRIPLES):
-            passed = before(counts[kind - 1], bounds, starts)
-            step = (counts[kind] + FAILURES[kind] * step) / (passed + FAILURES[kind])
+        passed = [before(counts[kind], bounds, starts) for kind in (WORDS, PAIRS)]
+        step = walk(counts[PAIRS], counts[TRIPLES], *passed, root_weights(c, discount, types, total))
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
         first = bounds[:-1]
         return pa.Table.from_arrays([
