@@ -1,6 +1,6 @@
-"""Connected circles of the friendship graph (edge direction ignored).
+"""Connected circles and close-knit groups of the friendship graph (edge direction ignored).
 
-Min-label propagation with pointer jumping, all as DataFrame joins and
+Circles: min-label propagation with pointer jumping, all as DataFrame joins and
 aggregations: every node starts with the smallest id among itself and its
 neighbours; each round a node takes the smallest label among its neighbours
 and then the label of its label. Labels only decrease and stay inside the
@@ -60,3 +60,29 @@ def friend_circles(spark: SparkSession, friends: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("circle_size"))
     return (labels.join(sizes, "label", "inner")
             .select(F.col("node").alias("person_id"), F.col("label").alias("circle_id"), "circle_size"))
+
+
+def close_knit_friends(friends: DataFrame) -> DataFrame:
+    """person_id, neighbours, linked_pairs and closeness: how many of a person's friends are friends with each other.
+
+    Direction and repeated rows don't matter. Every link is owned by the end with fewer links, so a busy person
+    owns few, and each triangle is found once, through the two links that its least busy member owns.
+    """
+    one, other = F.least("person_id", "my_friend"), F.greatest("person_id", "my_friend")
+    links = friends.select(one.alias("a"), other.alias("b")).filter("a != b").distinct()
+    people = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
+
+    def busy(end: str) -> DataFrame:
+        return people.select(F.col("id").alias(end), F.struct("neighbours", "id").alias(f"busy_{end}"))
+
+    a_owns = F.col("busy_a") < F.col("busy_b")
+    owned = links.join(busy("a"), "a").join(busy("b"), "b").select(
+        F.when(a_owns, F.col("a")).otherwise(F.col("b")).alias("owner"), F.when(a_owns, F.col("b")).otherwise(F.col("a")).alias("to"))
+    pairs = (owned.withColumnRenamed("to", "a").join(owned.withColumnRenamed("to", "b"), "owner").filter("a < b"))
+    triangles = pairs.join(links, ["a", "b"])
+    linked = (triangles.select(F.explode(F.array("owner", "a", "b")).alias("id"))
+              .groupBy("id").agg(F.count(F.lit(1)).alias("linked_pairs")))
+    found, n = F.coalesce("linked_pairs", F.lit(0)), F.col("neighbours")
+    return people.join(linked, "id", "left").select(
+        F.col("id").alias("person_id"), "neighbours", found.alias("linked_pairs"),
+        F.when(n > 1, found / (n * (n - 1) / 2)).alias("closeness"))

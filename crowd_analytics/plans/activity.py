@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from crowd_analytics.operators import audit, graph, influence, sessions, timing
-from crowd_analytics.sources.tables import load
+from crowd_analytics.sources.tables import load, table_path
 
 
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +74,43 @@ FROM (SELECT {column}, {column} IN (SELECT {key} FROM {target} WHERE {key} IS NO
 """ for table, column, target, key in LINKS)
 
 
+TABLES = ["profiles", "friends", "access_logs", "visit_feed", "landing_lines", "upload_lines", "attendees", "illness_reports",
+          "customers", "purchases", "points", "initial_centroids"]
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, blank, distinct and most repeated values of every column, to know new data before using it."""
+    return audit.column_profile({name: spark.read.parquet(table_path(folder, name)) for name in TABLES})
+
+
+def column_profile_sql(columns: dict[str, list[tuple[str, bool]]]) -> str:
+    """The statement for tables with the given columns, each with whether it holds text."""
+    return " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, coalesce(sum(n), 0)::BIGINT AS total_rows,
+       coalesce(sum(n) FILTER (v IS NULL), 0)::BIGINT AS null_rows, count(v) AS distinct_values,
+       coalesce(max(n) FILTER (v IS NOT NULL), 0) AS top_rows,
+       {"coalesce(sum(n) FILTER (trim(v, e' \\t\\r\\n') = ''), 0)::BIGINT" if text else "NULL"} AS blank_rows
+FROM (SELECT {column} AS v, count(*) AS n FROM {table} GROUP BY 1)
+""" for table, found in columns.items() for column, text in found)
+
+
+def close_knit_friends(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of everyone's friends are friends with each other, to tell close groups from loose acquaintances."""
+    return graph.close_knit_friends(load(spark, folder, "friends"))
+
+
+CLOSE_KNIT_FRIENDS_SQL = """
+WITH e AS (SELECT person_id AS a, my_friend AS b FROM friends WHERE person_id <> my_friend
+           UNION SELECT my_friend, person_id FROM friends WHERE person_id <> my_friend),
+n AS (SELECT a, count(*) AS neighbours FROM e GROUP BY a),
+t AS (SELECT x.a, count(*) AS linked_pairs FROM e x JOIN e y ON y.a = x.a AND x.b < y.b JOIN e z ON z.a = x.b AND z.b = y.b
+      GROUP BY x.a)
+SELECT n.a AS person_id, neighbours, coalesce(linked_pairs, 0) AS linked_pairs,
+       CASE WHEN neighbours > 1 THEN coalesce(linked_pairs, 0) / (neighbours * (neighbours - 1) / 2) END AS closeness
+FROM n LEFT JOIN t ON t.a = n.a
+"""
+
+
 def influence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each person in the friendship graph is listed by people who matter themselves."""
     return influence.influence_scores(load(spark, folder, "friends"))

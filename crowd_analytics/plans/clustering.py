@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crowd_analytics.functions.scan import numbered
 from crowd_analytics.operators import clustering as km
+from crowd_analytics.operators import segments
 from crowd_analytics.session import new_run_dir
 from crowd_analytics.sources.landing import read_points
 from crowd_analytics.sources.tables import load
@@ -126,6 +127,12 @@ def kmeans_single_step(spark: SparkSession, folder: str, out_dir: str | None = N
                                        parts[2].cast("double").alias("y"))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped by their standing in salary and spending, for targeted offers."""
+    tables = (load(spark, folder, name) for name in ("customers", "purchases", "initial_centroids"))
+    return segments.customer_segments(*tables, MAX_ITERATIONS, TOL)
+
+
 # --- reference SQL (DuckDB): the Lloyd steps unrolled one CTE per step --------------------
 
 
@@ -196,3 +203,16 @@ SELECT CAST(f.cluster_id AS INTEGER) AS cluster_id,
        CAST((SELECT count(*) FROM lab l WHERE l.cluster_id = f.cluster_id) AS BIGINT) AS size, f.x, f.y
 FROM final f
 """
+
+CUSTOMER_SEGMENTS_SQL = """WITH spending AS (
+  SELECT cust_id, sum(trans_total) AS spent FROM (SELECT DISTINCT trans_id, cust_id, trans_total FROM purchases) GROUP BY 1),
+paid AS (SELECT c.cust_id, c.salary, CAST(coalesce(s.spent, 0) AS DECIMAL(22, 2)) AS spent
+         FROM customers c LEFT JOIN spending s ON s.cust_id = c.cust_id WHERE c.salary IS NOT NULL),
+points AS MATERIALIZED (
+  SELECT cust_id AS point_id, salary, spent,
+         CAST(5000 * (rank() OVER (ORDER BY salary) - 1) // count(*) OVER () AS DOUBLE) AS x,
+         CAST(5000 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS DOUBLE) AS y FROM paid),
+""" + _converged_sql(MAX_ITERATIONS, TOL).removeprefix("WITH ") + ",\nlab AS (" + _assign_to("final") + """)
+SELECT point_id AS cust_id, salary, spent, CAST(p.x AS BIGINT) AS x, CAST(p.y AS BIGINT) AS y, cluster_id
+FROM points p JOIN lab USING (point_id)
+"""

@@ -4,16 +4,17 @@ import os
 import pytest
 
 from crowd_analytics import schemas
-from crowd_analytics.operators import graph, sessions
+from crowd_analytics.operators import audit, graph, sessions
 from crowd_analytics.plans import activity
 from tests.conftest import sf_dir
-from tests.oracle import check
+from tests.oracle import check, duck
 
 CASES = [
     (activity.visitor_sessions, activity.VISITOR_SESSIONS_SQL),
     (activity.late_visits, activity.LATE_VISITS_SQL),
     (activity.friend_circles, activity.FRIEND_CIRCLES_SQL),
     (activity.link_audit, activity.LINK_AUDIT_SQL),
+    (activity.close_knit_friends, activity.CLOSE_KNIT_FRIENDS_SQL),
     (activity.influence_scores, activity.INFLUENCE_SCORES_SQL),
     (activity.friend_suggestions, activity.FRIEND_SUGGESTIONS_SQL),
     (activity.visits_after_friendship, activity.VISITS_AFTER_FRIENDSHIP_SQL),
@@ -32,6 +33,24 @@ def test_matches_sql(spark, job, sql, scale):
     check(job(spark, folder), folder, sql, float_tol=1e-12 if job is activity.influence_scores else 0.0)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_profile_matches_sql(spark, scale):
+    folder = sf_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    columns = {t: [(r[0], r[1] == "VARCHAR") for r in duck(folder, f"DESCRIBE {t}")[1]] for t in activity.TABLES}
+    check(activity.column_profile(spark, folder), folder, activity.column_profile_sql(columns))
+
+
+def test_column_profile_of_odd_values(spark):
+    rows = [(0.0, " \t", 1), (-0.0, "", 1), (float("nan"), "a ", None), (float("nan"), "a", 2), (None, None, 3)]
+    table = spark.createDataFrame(rows, "`a.b` double, text string, n int")
+    found = audit.column_profile({"full": table, "empty": table.limit(0)})
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("empty", "a.b", 0, 0, 0, 0, None), ("empty", "n", 0, 0, 0, 0, None), ("empty", "text", 0, 0, 0, 0, 0),
+        ("full", "a.b", 5, 1, 2, 2, None), ("full", "n", 5, 1, 3, 2, None), ("full", "text", 5, 1, 4, 1, 2)]
+
+
 def _visits(spark, rows):
     return spark.createDataFrame(rows, schemas.ACCESS_LOGS)
 

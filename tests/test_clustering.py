@@ -1,10 +1,12 @@
 import math
 import os
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from crowd_analytics.operators import clustering as km
+from crowd_analytics.operators import segments
 from crowd_analytics.plans import clustering as plans
 from crowd_analytics import schemas
 from tests.conftest import sf_dir
@@ -20,6 +22,7 @@ CASES = [
     (plans.kmeans_resume, plans.KMEANS_CONVERGED_SQL),
     (plans.kmeans_batch, plans.KMEANS_CONVERGED_SQL),
     (plans.kmeans_single_step, plans.KMEANS_STEP_SQL),
+    (plans.customer_segments, plans.CUSTOMER_SEGMENTS_SQL),
 ]
 
 
@@ -124,3 +127,20 @@ def test_assignment_matches_brute_force_for_small_and_large_k(spark, k):
     d2 = ((arr[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
     expected = {r.point_id: ids[int(np.argmin(d2[i]))] for i, r in enumerate(rows)}
     assert got == expected
+
+
+def test_segments_follow_the_order_of_salaries_only(spark):
+    # three salaries, one shared; a customer without a salary; a purchase delivered twice
+    rows = [(1, None, None, None, 10), (2, None, None, None, 20), (3, None, None, None, 20), (4, None, None, None, -5),
+            (5, None, None, None, None)]
+    bought = [(1, 1, 7, 1, None), (1, 1, 7, 1, None), (2, 4, None, 1, None), (3, None, 9, 1, None), (4, 5, 9, 1, None)]
+    seeds = spark.createDataFrame([(0, 0.0, 0.0), (1, 4000.0, 4000.0)], schemas.CENTROIDS)
+
+    def found(factor):
+        money = [(*r[:4], None if r[4] is None else Decimal(r[4] * factor)) for r in rows]
+        totals = [(*r[:2], None if r[2] is None else Decimal(r[2]), *r[3:]) for r in bought]
+        out = segments.customer_segments(spark.createDataFrame(money, schemas.CUSTOMERS),
+                                         spark.createDataFrame(totals, schemas.PURCHASES), seeds)
+        return sorted((r.cust_id, int(r.spent), r.x, r.y) for r in out.collect())
+
+    assert found(1) == found(1000) == [(1, 7, 1250, 3750), (2, 0, 2500, 0), (3, 0, 2500, 0), (4, 0, 0, 0)]
