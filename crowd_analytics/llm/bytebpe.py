@@ -3,8 +3,8 @@
 A word starts as the ids of its bytes. Each step of the fold joins the neighbours whose union has the
 lowest rank, until no union has one. The literal says which id two neighbouring ids make up, so a step
 looks up only the two pairs that the last merge made new. Distinct words that are frequent are encoded
-once and become a literal too; all other words are encoded where they stand, so the ids never depend on
-which words were frequent. Decoding concatenates the pieces of the ids.
+once, decoded once, and become a literal too; all other words are encoded where they stand, so the ids never
+depend on which words were frequent. Decoding concatenates the pieces of the ids.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 # Contractions, letters, digits, other characters and white space; (?U) gives \s its Unicode meaning.
 WORDS = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+NONE = (1 << 20) - 1  # greater than every id
 SLOTS = 65_521  # a prime, so that remainders spread the keys
 
 
@@ -59,54 +60,40 @@ def byte_ids(ranks: dict[str, int]) -> Column:
 
 
 def word_ids(word: Column, unions: Column, singles: Column) -> Column:
-    """The ids of a word after all merges."""
-    def union(left: Column, right: Column) -> Column:
-        return let(left.cast("bigint") * (1 << 32) + right, lambda pair: find(unions, pair, pair))
+    """The ids of a word after all merges. The large literal of unions stands in the plan once."""
+    return let(unions, lambda once: merged(word, once, singles))
 
-    # Latin-1 has one character for each byte. The null in front gives the first id a neighbour.
-    letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    start = F.concat(F.array(F.lit(None).cast("int")), F.transform(letters, lambda c: F.get(singles, F.ascii(c))))
 
-    def state(ids: Column, joined: Column) -> Column:
-        return F.struct(ids.alias("ids"), joined.alias("joined"))  # joined: each id's union with the next one
+def merged(word: Column, unions: Column, singles: Column) -> Column:
+    """The fold behind ``word_ids``.
 
-    def merge(s: Column, best: Column, at: Column) -> Column:
-        ids, joined, size = s["ids"], s["joined"], F.size(s["ids"])
-        return state(F.concat(F.slice(ids, F.lit(1), at - 1), F.array(best), F.slice(ids, at + 2, size)),
-                     F.concat(F.slice(joined, F.lit(1), at - 2),
-                              F.array(union(F.get(ids, at - 2), best), union(best, F.get(ids, at + 1))),
-                              F.slice(joined, at + 2, size)))
-
-    def step(s: Column, _: Column) -> Column:
-        return let(F.array_min(s["joined"]), lambda best: F.when(best.isNull(), s).otherwise(
-            let(F.array_position(s["joined"], best).cast("int"), lambda at: merge(s, best, at))))
-
-    return let(start, lambda ids: F.aggregate(
-        ids, state(ids, F.transform(ids, lambda left, at: union(left, F.get(ids, at + 1)))), step,
-        lambda s: F.slice(s["ids"], F.lit(2), F.size(s["ids"]))))
+    A neighbour is one whole number: the id it makes up with the next one (``NONE`` if there is none), where it
+    starts in the word, and its own id. The smallest number is then the leftmost of the best pairs. Starts
+    have 23 bits, enough for words of 8 MB.
+    """
+    def union(left: Column, right: Column) -> Column:
+        found = let(left * (1 << 32) + right, lambda pair: find(unions, pair, pair))
+        return F.shiftleft(F.coalesce(found, F.lit(NONE)).cast("bigint"), 43)
 
+    def own_id(neighbour: Column) -> Column:
+        return neighbour.bitwiseAND(F.lit(NONE))
 
-def frequent_words(docs: DataFrame, unions: Column, singles: Column, sample: int = 20_000,
-                   most: int = 1 << 17) -> dict[str, list[int]]:
-    """The ids of the ``most`` frequent words in about ``sample`` documents; they only save work."""
-    share = sample / max(docs.count(), 1)
-    drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
-    words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    tasks = docs.sparkSession.sparkContext.defaultParallelism  # a given number, or Spark would put few bytes into one task
-    coded = top.repartition(tasks, "word").select(
-        "word", let(unions, lambda u: word_ids(F.col("word"), u, singles)).alias("ids"))
-    return {r["word"]: r["ids"] for r in coded.toLocalIterator()}
+    def merge(s: Column, best: Column, at: Column) -> Column:
+        made, before = F.shiftright(best, 43), F.get(s, at - 2)
+        pair = F.array(before.bitwiseAND(F.lit((1 << 43) - 1)) + union(own_id(before), made),
+                       best.bitwiseAND(F.lit((1 << 43) - 1 - NONE)) + made + union(made, own_id(F.get(s, at + 1))))
+        return F.concat(F.slice(s, F.lit(1), at - 2), pair, F.slice(s, at + 2, F.size(s)))
 
+    def step(s: Column, _: Column) -> Column:
+        return let(F.array_min(s), lambda best: F.when(best >= NONE << 43, s).otherwise(
+            let(F.array_position(s, best).cast("int"), lambda at: merge(s, best, at))))
 
-def encode_documents(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
-    """doc_id and the token ids of every whole text (columns doc_id, text); null text has no ids."""
-    unions, singles = unions_of(ranks), byte_ids(ranks)
-    known = table(frequent_words(docs, unions, singles), "string,array<int>", lambda word: zlib.crc32(word.encode()))
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), F.lit(0))
-    ids = let(unions, lambda u: F.flatten(F.transform(words, lambda word: F.coalesce(
-        find(known, word, F.crc32(word.cast("binary"))), word_ids(word, u, singles)))))
-    return docs.select(F.col("doc_id").cast("long"), ids.alias("ids"))
+    # Latin-1 has one character for each byte. The number in front gives the first id a neighbour.
+    letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    first = F.array(F.lit((NONE << 43) + NONE))
+    return let(F.transform(letters, lambda c: F.get(singles, F.ascii(c)).cast("bigint")), lambda ids: F.aggregate(
+        ids, F.concat(first, F.transform(ids, lambda i, at: union(i, F.get(ids, at + 1)) + F.shiftleft(at.cast("bigint"), 20) + i)),
+        step, lambda s: F.transform(F.slice(s, F.lit(2), F.size(s)), lambda n: own_id(n).cast("int"))))
 
 
 def by_id(values: dict[int, str]) -> Column:
@@ -114,13 +101,47 @@ def by_id(values: dict[int, str]) -> Column:
     return F.from_json(F.lit(json.dumps([values.get(k, "") for k in range(max(values) + 1)])), "array<string>")
 
 
+def joined(ids: Column, texts: Column) -> Column:
+    return F.array_join(F.transform(ids, lambda i: F.get(texts, i)), "")
+
+
 def decode(ids: Column, ranks: dict[str, int]) -> Column:
     """The bytes that the ids stand for."""
-    pieces = by_id({rank: piece for piece, rank in ranks.items()})
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""))
+    return F.unhex(joined(ids, by_id({rank: piece for piece, rank in ranks.items()})))
+
+
+class WordCoder:
+    """Encodes a word and decodes its ids again, both written in hexadecimal."""
+
+    def __init__(self, ranks: dict[str, int]):
+        self.unions, self.singles = unions_of(ranks), byte_ids(ranks)
+        self.numbers = by_id({rank: rank.to_bytes(4, "little").hex() for rank in ranks.values()})
+        self.pieces = by_id({rank: piece for piece, rank in ranks.items()})
+
+    def code(self, word: Column) -> Column:
+        return let(word_ids(word, self.unions, self.singles), lambda ids: F.struct(
+            joined(ids, self.numbers).alias("ids"), joined(ids, self.pieces).alias("decoded")))
+
+
+def frequent_words(docs: DataFrame, coder: WordCoder, sample: int = 20_000, most: int = 1 << 17) -> dict[str, dict[str, str]]:
+    """The codes of the ``most`` frequent words in about ``sample`` documents; they only save work."""
+    share = sample / max(docs.count(), 1)
+    drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
+    words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word"))
+    top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most)
+    tasks = docs.sparkSession.sparkContext.defaultParallelism  # a given number, or Spark would put few bytes into one task
+    coded = top.repartition(tasks, "word").select("word", coder.code(F.col("word")).alias("code"))
+    return {r["word"]: r["code"].asDict() for r in coded.toLocalIterator()}
+
 
+def encode_documents(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
+    """doc_id, ids and decoded: the token ids of every whole text, and the bytes they stand for.
 
-def as_bytes(ids: Column, ranks: dict[str, int]) -> Column:
-    """The ids as little-endian 32-bit numbers."""
-    numbers = by_id({rank: rank.to_bytes(4, "little").hex() for rank in ranks.values()})
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(numbers, i)), ""))
+    The ids are little-endian 32-bit numbers, one behind the other. Null text has none.
+    """
+    coder = WordCoder(ranks)
+    known = table(frequent_words(docs, coder), "string,struct<ids:string,decoded:string>", lambda word: zlib.crc32(word.encode()))
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), F.lit(0))
+    codes = F.transform(words, lambda word: F.coalesce(find(known, word, F.crc32(word.cast("binary"))), coder.code(word)))
+    both = let(codes, lambda c: F.struct(*[F.unhex(F.array_join(c[part], "")).alias(part) for part in ("ids", "decoded")]))
+    return docs.select(F.col("doc_id").cast("long"), both.alias("both")).select("doc_id", "both.*")

@@ -60,9 +60,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     ranks = bytebpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     coded = bytebpe.encode_documents(read_table(spark, folder, "documents"), ranks)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(bytebpe.as_bytes(F.col("ids"), ranks), 256).alias("ids_sha256"),
-                        F.sha2(bytebpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

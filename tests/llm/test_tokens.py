@@ -34,15 +34,18 @@ def ranks():
 
 
 def test_byte_bpe_round_trip(spark, ranks):
-    docs = documents(spark).filter("text is null or length(text) < 2000")
+    docs = documents(spark)
     pattern = bytebpe.WORDS.removeprefix("(?U)")
     own = tiktoken.Encoding("own", pat_str=pattern, special_tokens={},
                             mergeable_ranks={bytes.fromhex(k): v for k, v in ranks.items()})
-    coded = bytebpe.encode_documents(docs, ranks).withColumn("back", bytebpe.decode(F.col("ids"), ranks))
-    rows = by_id(coded.collect())
+    rows = by_id(bytebpe.encode_documents(docs, ranks).collect())
     for r in docs.collect():
-        assert rows[r.doc_id].ids == own.encode_ordinary(r.text or "")
-        assert bytes(rows[r.doc_id].back).decode() == (r.text or "")
+        ids = np.frombuffer(bytes(rows[r.doc_id].ids), "<u4").tolist()
+        assert ids == own.encode_ordinary(r.text or "")
+        assert bytes(rows[r.doc_id].decoded).decode() == (r.text or "")
+    ids = own.encode_ordinary("déjà vu")
+    back = spark.createDataFrame([(ids,)], "ids array<int>").select(bytebpe.decode(F.col("ids"), ranks)).first()[0]
+    assert bytes(back).decode() == "déjà vu"
 
 
 def test_ranks_file_format(tmp_path):
