@@ -1,7 +1,7 @@
 """Find credentials in text; a random forest removes the false positives.
 
-A pattern finds every value assigned to a credential name, and every long run of key characters with a
-digit. The forest then judges it by its length, its characters, how much of it dictionary words cover,
+A pattern finds every value assigned to a credential name, every password in an address, every private
+key, and every long run of key characters with a digit. The forest then judges it by its length, its characters, how much of it dictionary words cover,
 the path it comes from and the text around it. Everything runs as Spark SQL expressions and Spark's own
 forest.
 """
@@ -17,14 +17,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that announce a credential.
-CREDENTIAL_WORDS = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential)"
+CREDENTIAL_WORDS = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private.?key|auth(?!or)|bearer|credential)"
 # Behind such a name and = or :, all up to the closing quote, or up to white space without punctuation at the end.
 # The first two conditions only save time: most places fail them at once.
 ASSIGNED = (r"(?<=[=:>\s\"'])(?<=[=:]>?\s{0,3}[\"']?)(?<=" + CREDENTIAL_WORDS + r"[\w.-]{0,30}[\"']?\s{0,3}[=:]>?\s{0,3}[\"']?)"
             r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?![=>])[^\s\"'<]*[^\s\"'<,;.)}\]])")
 # At least 16 characters of hex, base64 or an identifier, with a digit among them.
 RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![\w\"'+/=-]))?"
-CANDIDATE = f"(?:{ASSIGNED}|{RUN})"
+# The password of an address like scheme://user:password@host.
+IN_ADDRESS = r"(?<=:)(?<=://[^\s:/@]{0,60}:)[^\s@/]+(?=@)"
+# A whole private key with its first and last line.
+KEY_BLOCK = (r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+)*+"
+             r"-----END [A-Z ]{0,30}PRIVATE KEY-----")
+CANDIDATE = f"(?:{KEY_BLOCK}|{IN_ADDRESS}|{ASSIGNED}|{RUN})"
+# Forms that only the keys of well-known services and private keys have.
+ISSUED = r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|glpat-|xox[abprs]-|[sr]k_live_|AIza[\w-]{35}$|-----BEGIN )"
 # A candidate (group 2) with up to 40 characters before (1) and after it (3), whatever they belong to.
 IN_CONTEXT = rf"(?s)(?={CANDIDATE})(?<=(\A.{{0,39}}|.{{40}}))({CANDIDATE})(?=(.{{0,40}}))"
 
@@ -38,7 +45,7 @@ DIGEST_WORDS = r"(?i)(commit|sha-?\d|md5|checksum|digest|hash|revision|uuid|orde
 # Whole parts of a path.
 TEST_PATHS = r"(?i)(?:^|[/_.-])(?:tests?|examples?|samples?|fixtures?|mocks?|docs?|lock|md)(?:[/_.-]|$)"
 
-FEATURES = ["length", "changes", "digits", "capitals", "symbols", "spaces", "covered", "named", "assigned", "digest", "test_path"]
+FEATURES = ["length", "changes", "digits", "capitals", "symbols", "spaces", "covered", "named", "assigned", "digest", "test_path", "in_address", "issued"]
 
 
 def candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
@@ -64,14 +71,15 @@ def with_features(found: DataFrame) -> DataFrame:
         "covered": 1 - rest / size, "named": F.col("before").rlike(CREDENTIAL_WORDS),
         "assigned": F.col("before").rlike(r"[=:]>?\s*[\"']?$|(?i)bearer\s+$"),
         "digest": F.concat("before", "after").rlike(DIGEST_WORDS), "test_path": F.col("path").rlike(TEST_PATHS),
+        "in_address": F.col("before").rlike(r"://[^\s:/@]*:$"), "issued": finding.rlike(ISSUED),
     }
     return found.withColumns({k: v.cast("double") for k, v in number.items()})
 
 
-def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
-    """Labelled findings to start from, all made up: random keys and passwords next to credential names are
-    secrets (1), in test files and documentation too; digests, numbers, identifiers, placeholders, plain words
-    and code are not (0)."""
+def example_findings(spark: SparkSession, rows: int = 16000, first: int = 0) -> DataFrame:
+    """Labelled findings to start from, all made up: random keys and passwords next to credential names or in
+    addresses, keys in the form of a known service and private keys are secrets (1), in test files and documentation too; digests, numbers, identifiers, placeholders, plain words
+    and code are not (0). Another ``first`` gives other findings."""
     def draw(k: int, n: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(k)), F.lit(n)).cast("int")
 
@@ -93,7 +101,14 @@ def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
     assigned = F.concat(name, one_of(7, ' = "', "=", ": ", '": "', "='"))
     nearby = F.concat(F.lit("commit 9f8a7b6c "), assigned)
     weak = F.concat(word, F.substr(digits, F.lit(1), draw(8, 4) + 1), one_of(9, "", "!", "!", "#", "?"))
-    kinds = [(short_hex, assigned, 1), (short_mixed, assigned, 1), (forty, assigned, 1), (forty, nearby, 1), (no_digit, assigned, 1),
+    address = one_of(11, "postgres://admin:", "https://deploy:", "redis://:", "amqp://guest:")
+    capitals = F.left(F.upper(F.translate(mixed, "+/", "QX")), F.lit(16))
+    block = F.concat(F.lit("-----BEGIN RSA PRIVATE KEY-----\n"), mixed, F.lit("\n-----END RSA PRIVATE KEY-----"))
+    anywhere = one_of(12, "", "see ", "commit ", "and then ")
+    kinds = [(weak, address, 1), (F.substr(marked, F.lit(1), short), address, 1), (short_mixed, address, 1), (code, address, 0),
+             (F.concat(one_of(13, "AKIA", "ASIA"), capitals), anywhere, 1), (block, anywhere, 1),
+             (F.concat(F.lit("ghp_"), F.left(F.translate(mixed, "+/", "ab"), F.lit(36))), anywhere, 1),
+             (short_hex, assigned, 1), (short_mixed, assigned, 1), (forty, assigned, 1), (forty, nearby, 1), (no_digit, assigned, 1),
              (F.lower(no_digit), assigned, 1), (F.substr(marked, F.lit(1), short), assigned, 1),
              (F.substr(marked, F.lit(1), size), assigned, 1), (F.substr(mixed, F.lit(1), short), assigned, 1), (weak, assigned, 1),
              (forty, F.lit("commit "), 0), (hexes, F.lit("sha256: "), 0), (digits, F.lit("and then "), 0), (forty, F.lit("see "), 0),
@@ -103,7 +118,7 @@ def example_findings(spark: SparkSession, rows: int = 12000) -> DataFrame:
              (F.concat(F.lit("docs/page/image_file_"), F.left(digits, F.lit(3))), F.lit("in "), 0)]
     made = F.element_at(F.array(*[F.struct(f.alias("finding"), b.alias("before"), F.lit(y).alias("secret")) for f, b, y in kinds]),
                         draw(0, len(kinds)) + 1)
-    return spark.range(rows).select(made.alias("made"), path.alias("path")).select("made.*", "path", F.lit("").alias("after"))
+    return spark.range(first, first + rows).select(made.alias("made"), path.alias("path")).select("made.*", "path", F.lit("").alias("after"))
 
 
 def learn_secrets(labelled: DataFrame, trees: int = 30, depth: int = 7) -> PipelineModel:
