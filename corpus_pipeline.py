@@ -17,8 +17,8 @@ from crowd_analytics.session import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are in no language."""
-    return language.keep_identified(docs, language.learn_languages(docs))
+    """Find the language of every text (``lang_pred``), and drop texts that are not in it."""
+    return language.keep_identified(docs, language.learn_languages(docs), "lang_pred")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -101,9 +101,11 @@ class LanguageModel:
             model.highest_costs = np.array([(rows @ c).max() for rows, c in zip(own, model.gram_costs.T)]) + SLACK
         return model
 
-    def likely(self, x: np.ndarray) -> np.ndarray:
-        """Whether the n-grams of each row are about as usual in some language as those of its labelled texts."""
-        return (x[:, :-1] ** 2 @ self.gram_costs <= self.highest_costs).any(axis=1)
+    def likely(self, x: np.ndarray, lang: np.ndarray) -> np.ndarray:
+        """Whether the n-grams of each row are about as usual in its language as those of the labelled texts in it."""
+        place = np.searchsorted(sorted(code for codes in self.languages.values() for code in codes), lang.astype(str))
+        costs = x[:, :-1] ** 2 @ self.gram_costs
+        return costs[np.arange(len(x)), place] <= self.highest_costs[place]
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language and confidence of each row."""
@@ -180,20 +182,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         label, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a letter and is likely in some language of the model.
+def keep_identified(docs: DataFrame, model: LanguageModel, column: str | None = None) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has a letter and is likely in the language that the model finds for it.
 
-    A model that knows no language cannot judge, so every text with a letter stays.
+    A ``column`` of that name is added for the language. A model that knows no language cannot judge, so
+    every text with a letter stays, as ``und``.
     """
     lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    if column:
+        lettered = lettered.withColumn(column, F.lit(UNDETERMINED))
     if not model.families:
         return lettered
 
     def keep(batches):
         for rows, data, bounds in portions(batches, most_rows=512):
-            yield rows.filter(pa.array(model.likely(features(data, bounds))))
+            x = features(data, bounds)
+            lang, _ = model.predict(x)
+            if column:
+                rows = rows.set_column(rows.schema.get_field_index(column), column, pa.array(lang, pa.string()))
+            yield rows.filter(pa.array(model.likely(x, lang)))
 
-    return lettered.mapInArrow(keep, docs.schema)
+    return lettered.mapInArrow(keep, lettered.schema)
 
 
 def held_out_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
