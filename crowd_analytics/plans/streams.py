@@ -49,7 +49,7 @@ def visitor_sessions_stream(spark: SparkSession, folder: str, run_dir: str | Non
     source = stream_table(spark, folder, "access_logs")
     run_available(visits.start_future_visits(source, f"{run}/future_visits", f"{run}/_checkpoint_future", until or now()))
     run_available(visits.start_visitor_sessions(source, f"{run}/sessions", f"{run}/_checkpoint", until or now()))
-    return spark.read.parquet(f"{run}/sessions")
+    return visits.read_sessions(spark.read.parquet(f"{run}/sessions"))
 
 
 def now() -> str:

@@ -3,9 +3,9 @@
 * ``start_access_dedup``   – a clean visit table with each access id exactly once.
 * ``start_hourly_visits``  – per-hour visits and visitors, late rows counted,
   maintained in an output table whose touched days are recomputed per batch.
-* ``start_visitor_sessions`` – event-time session windows (30 idle minutes)
-  with a watermark: visits later than the watermark are dropped, and each
-  session is written once when it closes.
+* ``start_visitor_sessions`` – sessions that end after 30 idle minutes: visits
+  that arrive too late are dropped, and each session is written once when it
+  closes.
 * ``start_landing_ingest`` – export files parsed as they land, rejected lines
   quarantined, valid visits merged into the visit table.
 
@@ -19,8 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crowd_analytics.functions.columns import ntz
+from crowd_analytics.operators.sessions import visitor_sessions
 from crowd_analytics.sources import landing
-from crowd_analytics.streaming.tables import in_partitions_of, insert_new, instant, is_complete, replace_rows, upsert, write_first_copy
+from crowd_analytics.streaming.tables import (in_partitions_of, insert_new, is_complete, replace_rows, upsert, write_batch_part,
+                                              write_first_copy)
 
 VISIT_COLUMNS = ["access_id", "by_who", "what_page", "access_type", "access_time"]
 ID_BUCKET = 1_000_000
@@ -91,33 +94,45 @@ def read_hourly(df: DataFrame) -> DataFrame:
     return df.select("window_start", "window_end", "visits", "visitors")
 
 
-def visitor_sessions_stream(visits: DataFrame, until: str, gap: str = "30 minutes", lateness: str = "2 hours") -> DataFrame:
-    """Sessions per visitor as a streaming aggregation over event-time session windows.
+def start_visitor_sessions(visits: DataFrame, table: str, checkpoint: str, until: str, gap_minutes: int = 30,
+                           lateness: str = "2 hours", trigger: dict | None = None, on_batch=None) -> StreamingQuery:
+    """Append each closed session to the Parquet table ``table``, exactly once.
 
-    Copies of a visit within the watermark are dropped; visits older than the
-    watermark (``lateness`` behind the latest event time seen) are dropped as
-    too late. Visits dated after ``until`` have no session: their clocks are
-    wrong, and one of them would make all later visits too late. ``pages`` is a HyperLogLog estimate, as exact distinct counts
-    are not kept in streaming state.
+    A session closes when the latest visit seen is ``lateness`` past the end of its idle gap. Later batches
+    drop visits that are ``lateness`` or more behind the latest visit before them. Visits dated after ``until`` have
+    no session: their clocks are wrong, and one of them would make all later visits too late.
+
+    Only the visits of open sessions are carried from batch to batch, in ``table``/_open. The latest visit is
+    always among them, and a copy of any other visit comes too late, so nothing else has to be remembered. Two
+    folders take turns, so a replayed batch finds what the batch before it left.
     """
-    timed = visits.filter(F.col("access_time") <= F.lit(until).cast("timestamp_ntz")).withColumn(
-        "event_time", instant("access_time"))
-    return (timed.withWatermark("event_time", lateness)
-            .dropDuplicatesWithinWatermark(["access_id"])
-            .groupBy("by_who", F.session_window("event_time", gap).alias("s"))
-            .agg(F.min("access_time").alias("session_start"), F.max("access_time").alias("session_end"),
-                 F.count(F.lit(1)).alias("visits"), F.approx_count_distinct("what_page").alias("pages"))
-            .select("by_who", "session_start", "session_end", "visits", "pages"))
-
-
-def start_visitor_sessions(visits: DataFrame, table: str, checkpoint: str, until: str, gap: str = "30 minutes",
-                           lateness: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Append each closed session to the Parquet table ``table``, exactly once."""
-    return (visitor_sessions_stream(visits, until, gap, lateness).writeStream.outputMode("append")
-            .format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        rows = df.filter(F.col("access_time") <= ntz(until)).select("access_id", "by_who", "what_page", "access_time")
+        delay = F.expr(f"INTERVAL {lateness}")
+        if batch_id:
+            left = spark.read.parquet(f"{table}/_open/{(batch_id - 1) % 2}")
+            latest = left.agg(F.max("access_time")).first()[0]
+            rows = (rows.filter(F.col("access_time") > ntz(latest) - delay) if latest else rows).unionByName(left)
+        latest = rows.agg(F.max("access_time")).first()[0]
+        closed_until = ntz(latest or until) - delay - F.make_dt_interval(mins=F.lit(gap_minutes))
+        write_batch_part(visitor_sessions(rows, gap_minutes).filter(F.col("session_end") <= closed_until), table, batch_id)
+        active = rows.join(rows.filter(F.col("access_time") > closed_until).select("by_who").distinct(), "by_who", "left_semi")
+        still_open = (visitor_sessions(active, gap_minutes).filter(F.col("session_end") > closed_until)
+                      .groupBy("by_who").agg(F.min("session_start").alias("since")))
+        (active.join(still_open, "by_who").filter(F.col("access_time") >= F.col("since")).drop("since")
+         .dropDuplicates(["access_id"]).write.mode("overwrite").parquet(f"{table}/_open/{batch_id % 2}"))
+        if on_batch:
+            on_batch(batch_id)
+
+    return (visits.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def read_sessions(df: DataFrame) -> DataFrame:
+    return df.select("by_who", "session_start", "session_end", "visits", "pages")
+
+
 def start_future_visits(visits: DataFrame, table: str, checkpoint: str, until: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Append visits dated after ``until``, which the session stream leaves out, to the Parquet table ``table``."""

@@ -170,6 +170,22 @@ def test_session_stream_matches_batch_on_in_order_visits(spark, folder):
     assert got and got <= expected
 
 
+def test_session_over_several_batches_has_exact_pages(spark):
+    # made-up visits: a page a minute for ten hours in three files, one visit delivered again, then one that closes the session
+    # and one that is too late
+    src, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    start = "TIMESTAMP_NTZ'2024-03-01 00:00:00'"
+    made = spark.range(600).selectExpr("id", "1L by_who", "id minute")
+    last = [spark.sql(f"SELECT {k}L id, {who}L by_who, {minute}L minute") for k, who, minute in ((900, 2, 5000), (901, 1, 30), (902, 3, 5001))]
+    for rows in [made.filter("id < 150"), made.filter("id between 150 and 299"), made.filter("id = 299"), made.filter("id >= 300"), *last]:
+        rows.selectExpr("id access_id", "by_who", "id what_page", "'Reacted' access_type",
+                        f"{start} + make_dt_interval(0, 0, minute) access_time").coalesce(1).write.mode("append").parquet(src)
+    stops = _run_with_stops(lambda on_batch: visits.start_visitor_sessions(
+        stream_folder(spark, src, "access_logs", 1), f"{run}/s", f"{run}/ck", streams.LOG_END, on_batch=on_batch))
+    assert stops > 1
+    assert [(r.by_who, r.visits, r.pages) for r in visits.read_sessions(spark.read.parquet(f"{run}/s")).collect()] == [(1, 600, 600)]
+
+
 def test_future_visit_does_not_close_the_session_stream(spark):
     # made-up visits: the first file also holds one dated years ahead, the last one lets all sessions close
     src, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
