@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that one task holds in memory when rows are dealt out by ``in_even_tasks``.
+TASK_ROWS = 1_000_000
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -48,6 +51,16 @@ def running_agg(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
             .drop("_chunk", "_val", "_inner", "_carry"))
 
 
+def in_even_tasks(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
+    """``df`` dealt out by ``keys`` to tasks of about ``TASK_ROWS`` rows, so a task's memory doesn't grow with the table.
+
+    Left alone, Spark sizes tasks by compressed bytes, and narrow rows take many times that in memory.
+    ``rows`` is the number of rows to expect, counted if it isn't given.
+    """
+    rows = df.count() if rows is None else rows
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), *keys)
+
+
 def numbered(df: DataFrame, order: list[str], out: str, path: str) -> DataFrame:
     """Add column ``out``: 0, 1, 2 ... in ``order``, without bringing all rows into one task.
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowd_analytics.functions.columns import cutoff_instant, normalised
+from crowd_analytics.functions.scan import in_even_tasks
 
 
 def dedup_visits(access_logs: DataFrame) -> DataFrame:
     """One row per access_id; redelivered copies are identical in every column."""
-    return access_logs.dropDuplicates(["access_id"])
+    return in_even_tasks(access_logs, "access_id").dropDuplicates(["access_id"])
 
 
 # --- the eight questions A-H, in both of their historical meanings -----------------

@@ -6,7 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from crowd_analytics.functions import scan
 from crowd_analytics.functions.scan import running_agg
+from crowd_analytics.operators import social
 
 
 @pytest.mark.parametrize("kind,inclusive", [("sum", False), ("sum", True), ("max", False), ("max", True)])
@@ -34,3 +36,10 @@ def test_running_agg_matches_pandas(spark, kind, inclusive):
             if inclusive:
                 expected[(k, o)] = (acc if acc is not None else (0 if kind == "sum" else None))
     assert got == expected
+
+
+def test_tasks_grow_in_number_with_the_visits(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    visits = spark.range(5000).selectExpr("id access_id", "id % 7 by_who")
+    parts = social.dedup_visits(visits).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 5000 and max(r["count"] for r in parts) < 200
