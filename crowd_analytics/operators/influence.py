@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowd_analytics.functions.scan import in_even_tasks
 from crowd_analytics.session import new_run_dir
 
 # Two-step paths through one person that a task handles.
@@ -55,7 +56,8 @@ def friend_suggestions(friends: DataFrame, profiles: DataFrame, k: int = 10) ->
     """Up to ``k`` people with a profile whom a person does not list, but most of those they list do.
 
     Ties go to the smaller id. A person in the middle of more than ``PATHS`` paths is split: those who
-    list them are dealt out to pieces, and each piece gets a copy of whom they list.
+    list them are dealt out to pieces, and each piece gets a copy of whom they list. The number of tasks follows
+    the number of paths, which few friendships can make very many.
     """
     edges = listings(friends)
     reachable = edges.join(profiles.select(F.col("person_id").alias("dst")), "dst", "left_semi")
@@ -68,10 +70,12 @@ def friend_suggestions(friends: DataFrame, profiles: DataFrame, k: int = 10) ->
              .select("src", "middle", F.pmod(F.xxhash64("src"), pieces.cast("bigint")).alias("piece")))
     second = (reachable.select(F.col("src").alias("middle"), "dst").join(busy, "middle", "left")
               .select("middle", "dst", F.explode(F.sequence(F.lit(0).cast("bigint"), (pieces - 1).cast("bigint"))).alias("piece")))
-    shared = (first.join(second, ["middle", "piece"]).filter(F.col("src") != F.col("dst"))
-              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared_friends")))
+    total = int(paths.agg(F.sum(F.col("incoming") * F.col("outgoing"))).first()[0] or 0)
+    found = (in_even_tasks(first, "middle", "piece", rows=total).join(in_even_tasks(second, "middle", "piece", rows=total), ["middle", "piece"])
+             .filter(F.col("src") != F.col("dst")).select("src", "dst"))
+    shared = in_even_tasks(found, "src", "dst", rows=total).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("shared_friends"))
     order = Window.partitionBy("src").orderBy(F.desc("shared_friends"), "dst")
-    best = (shared.join(edges, ["src", "dst"], "left_anti")
+    best = (shared.join(in_even_tasks(edges, "src", "dst", rows=total), ["src", "dst"], "left_anti")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
     names = profiles.select(F.col("person_id").alias("dst"), "name")
     return best.join(names, "dst").select(F.col("src").alias("person_id"), "rank", F.col("dst").alias("suggested_id"),

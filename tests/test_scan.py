@@ -1,6 +1,7 @@
 """The chunked running aggregate equals a plain per-key cumulative computation."""
 
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crowd_analytics.functions import scan
 from crowd_analytics.functions.scan import running_agg
-from crowd_analytics.operators import social
+from crowd_analytics.operators import influence, social
 
 
 @pytest.mark.parametrize("kind,inclusive", [("sum", False), ("sum", True), ("max", False), ("max", True)])
@@ -43,3 +44,13 @@ def test_tasks_grow_in_number_with_the_visits(spark, monkeypatch):
     visits = spark.range(5000).selectExpr("id access_id", "id % 7 by_who")
     parts = social.dedup_visits(visits).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in parts) == 5000 and max(r["count"] for r in parts) < 200
+
+
+def test_tasks_grow_in_number_with_the_paths_between_friends(spark, monkeypatch):
+    # person 0 is listed by 60 people and lists 60 others: 3,600 paths from 120 friendships
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    friends = spark.range(1, 121).selectExpr("if(id <= 60, id, 0) person_id", "if(id <= 60, 0, id) my_friend")
+    people = spark.range(121).selectExpr("id person_id", "string(id) name")
+    found = influence.friend_suggestions(friends, people)
+    assert re.search(r"hashpartitioning\(src#\d+L, dst#\d+L, 36\)", found._jdf.queryExecution().toString())
+    assert found.count() == 600
