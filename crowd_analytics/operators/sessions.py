@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowd_analytics.functions.columns import ntz
-from crowd_analytics.functions.scan import running_agg
+from crowd_analytics.functions.scan import in_even_tasks, running_agg
 from crowd_analytics.operators.social import dedup_visits
 
 ID_CHUNK = 1_000_000
@@ -40,6 +40,7 @@ def visitor_sessions(access_logs: DataFrame, gap_minutes: int = 30) -> DataFrame
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     v = (dedup_visits(access_logs).select("access_id", "by_who", "what_page", "access_time")
          .withColumn("_day", _day_number("access_time")))
+    v = in_even_tasks(v, "by_who", "_day", rows=access_logs.count())
     w = Window.partitionBy("by_who", "_day").orderBy("access_time", "access_id")
     staged = (v.withColumn("_prev", F.lag("access_time").over(w))
               .withColumn("_mark", F.when(F.col("access_time") > F.col("_prev") + gap, F.col("access_time")))

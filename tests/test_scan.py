@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crowd_analytics.functions import scan
 from crowd_analytics.functions.scan import running_agg
-from crowd_analytics.operators import influence, social
+from crowd_analytics.operators import influence, sessions, social
 
 
 @pytest.mark.parametrize("kind,inclusive", [("sum", False), ("sum", True), ("max", False), ("max", True)])
@@ -54,3 +54,12 @@ def test_tasks_grow_in_number_with_the_paths_between_friends(spark, monkeypatch)
     found = influence.friend_suggestions(friends, people)
     assert re.search(r"hashpartitioning\(src#\d+L, dst#\d+L, 36\)", found._jdf.queryExecution().toString())
     assert found.count() == 600
+
+
+def test_tasks_grow_in_number_with_the_days_of_visitors(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    visits = spark.range(3600).selectExpr("id access_id", "id % 7 by_who", "id % 5 what_page",
+                                          "TIMESTAMP_NTZ'2024-03-01 00:00:00' + make_dt_interval(0, id) access_time")
+    found = sessions.visitor_sessions(visits)
+    assert re.search(r"hashpartitioning\(by_who#\d+L, _day#\d+, 36\)", found._jdf.queryExecution().toString())
+    assert found.count() == 3600
