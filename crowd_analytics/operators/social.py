@@ -324,11 +324,15 @@ def access_type_mix(access_logs: DataFrame) -> DataFrame:
     The type is trimmed and lower-cased, so 'Reacted' and ' reacted' fall in
     one row; a missing type forms its own row.
     """
-    return (dedup_visits(access_logs)
-            .groupBy(normalised("access_type").alias("access_type"))
-            .agg(F.count(F.lit(1)).alias("visits"),
-                 F.count_distinct("by_who").alias("visitors"),
-                 F.count_distinct("what_page").alias("pages")))
+    sides = F.array(F.struct(F.lit(True).alias("visitor"), F.col("by_who").alias("id")),
+                    F.struct(F.lit(False).alias("visitor"), F.col("what_page").alias("id")))
+    ids = dedup_visits(access_logs).select(normalised("access_type").alias("access_type"), F.inline(sides))
+    keys = ["access_type", "visitor", "id"]
+    times = in_even_tasks(ids, *keys, rows=2 * access_logs.count()).groupBy(keys).agg(F.count(F.lit(1)).alias("times"))
+    return times.groupBy("access_type").agg(
+        F.sum(F.when(F.col("visitor"), F.col("times")).otherwise(0)).alias("visits"),
+        F.count(F.when(F.col("visitor"), F.col("id"))).alias("visitors"),
+        F.count(F.when(~F.col("visitor"), F.col("id"))).alias("pages"))
 
 
 def relation_kinds(friends: DataFrame) -> DataFrame:

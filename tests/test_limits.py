@@ -1,9 +1,11 @@
 """Cases beyond the usual sizes and layouts."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from crowd_analytics.functions import scan
 from crowd_analytics.operators import clustering, social
 from crowd_analytics.sources import landing
 from crowd_analytics.streaming.tables import run_available, stream_table
@@ -46,3 +48,13 @@ def test_customer_headers_are_quoted_or_reordered(spark):
     got = landing.read_customer_csv(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
     rows = {r.CustID: (r.Name, r.Age, r.Address, r.Salary) for r in got.collect()}
     assert rows == {1: ("Ann", 30, "A, 1", 5.0), 2: ("Bob", 40, "B\n2", 6.5)}
+
+
+def test_distinct_visitors_are_counted_in_even_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 50)
+    visits = spark.range(1000).select(F.col("id").alias("access_id"), (F.col("id") % 700).alias("by_who"),
+                                      F.when(F.col("id") > 9, F.col("id")).alias("what_page"), F.lit(" Liked").alias("access_type"))
+    mix = social.access_type_mix(visits.union(visits.limit(50)))
+    assert [tuple(r) for r in mix.collect()] == [("liked", 1000, 700, 990)]
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(access_type#\d+, visitor#\d+, id#\d+L, 42\), REPARTITION_BY_NUM", plan)
