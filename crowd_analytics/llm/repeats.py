@@ -39,7 +39,9 @@ def anchors_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         least = np.minimum(least[:-step], least[step:])
         reach += step
     whole = np.repeat(bounds[1:], np.diff(bounds))[:len(least)] - start[:len(least)] >= LENGTH
-    place = np.unique(least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    # the anchor never moves back from one passage to the next
+    place = (least[whole] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    place = place[np.diff(place, prepend=-1) > 0]
     return place, hashes[place]
 
 
@@ -243,18 +245,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         # a place whose surroundings a smaller document of the block has too is repeated as a whole
         ids = block.ids[block.row[own]]
         found = np.where(ids > ids[first][kind], np.uint32(0xFFFFFFFF), found)
-        change = np.zeros(len(block.data) + 1, np.int64)
-        for k in range(SLACK + 1):
-            hit = (found >> np.uint32(k) & np.uint32(1) > 0) & (before >= k) & (behind >= LENGTH - k)
-            start = block.place[own[hit]] - k
-            change += np.bincount(start, minlength=len(change)) - np.bincount(start + LENGTH, minlength=len(change))
-        gone = np.cumsum(change)[:-1] > 0
-        rows = []
-        for a, b in zip(block.bounds[:-1], block.bounds[1:]):
-            lost = gone[a:b]
-            rows.append((b - a, lost.sum(), (np.diff(lost.astype(np.int8), prepend=0) == 1).sum(), block.data[a:b][~lost].tobytes()))
-        return pa.Table.from_arrays([block.column, *(pa.array(list(c), t) for c, t in zip(
-            zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], schema=RESULT)
+        at = block.place[own]
+        start = np.concatenate([at[(found >> np.uint32(k) & np.uint32(1) > 0) & (before >= k) & (behind >= LENGTH - k)] - k
+                                for k in range(SLACK + 1)])
+        size = len(block.data) + 1
+        gone = np.cumsum(np.bincount(start, minlength=size) - np.bincount(start + LENGTH, minlength=size))[:-1] > 0
+        return pa.Table.from_arrays([block.column, *without(block.data, block.bounds, gone)], schema=RESULT)
 
     answer = "kind int, bucket long, block long, values binary"
     texts = docs.groupBy("block")
@@ -269,6 +265,17 @@ RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed
                     ("n_spans", pa.int64()), ("kept", pa.binary())])
 
 
+def without(data: np.ndarray, bounds: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
+    """Per text: its bytes, how many are ``gone``, in how many runs, and the others."""
+    opens = gone & ~np.r_[False, gone[:-1]][:len(gone)]
+    first = bounds[:-1][np.diff(bounds) > 0]
+    opens[first] = gone[first]
+    removed, spans = (np.diff(np.r_[0, np.cumsum(flags)][bounds]) for flags in (gone, opens))
+    ends = bounds - np.r_[0, np.cumsum(gone)][bounds]
+    kept = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+    return [pa.array(np.diff(bounds)), pa.array(removed), pa.array(spans), kept.cast(pa.binary())]
+
+
 def answered(table: pa.Table, values: np.ndarray, sizes: list[int]) -> pa.Table:
     """The requests of ``table`` with their share of ``values`` as answer."""
     parts = np.split(values, np.cumsum(sizes)[:-1])

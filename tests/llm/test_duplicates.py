@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from crowd_analytics.llm import chunking, exact, neardup, repeats
@@ -123,3 +124,10 @@ def test_fingerprints_survive_edits(spark):
         assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert rows[i].near_edited > 0.5 or len(texts[i]) < 300
         assert rows[i].near_next == chunking.likeness(*chunking.fingerprints([texts[i].encode(), texts[j].encode()]))
+
+
+def test_runs_of_removed_bytes_end_with_their_text():
+    data = np.frombuffer(b"abcdefgh", np.uint8)
+    gone = np.array([0, 1, 1, 1, 1, 0, 1, 0], bool)
+    found = repeats.without(data, np.array([0, 3, 3, 8]), gone)
+    assert [a.to_pylist() for a in found] == [[3, 0, 5], [2, 0, 3], [1, 0, 2], [b"a", b"", b"fh"]]
