@@ -44,7 +44,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 2 << 20,
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 18,
              most_rows: int = 4096) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches so that a portion holds about ``most_bytes`` of text, or one longer text.
 

@@ -3,11 +3,14 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crowd_analytics.llm import chunking, exact, neardup, repeats
+from crowd_analytics.llm.text import portions
 from tests.llm.samples import by_id, documents, sentence
 
 OPERATORS = [exact.exact_duplicates, neardup.near_duplicates, repeats.remove_repeats, chunking.compare_with_edits]
@@ -131,3 +134,14 @@ def test_runs_of_removed_bytes_end_with_their_text():
     gone = np.array([0, 1, 1, 1, 1, 0, 1, 0], bool)
     found = repeats.without(data, np.array([0, 3, 3, 8]), gone)
     assert [a.to_pylist() for a in found] == [[3, 0, 5], [2, 0, 3], [1, 0, 2], [b"a", b"", b"fh"]]
+
+
+def test_memory_of_shingles_does_not_follow_the_batch():
+    batch = pa.record_batch([pa.array(["a few short words that come again " * 30] * 8000)], ["text"])
+    tracemalloc.start()
+    try:
+        sizes = [len(neardup.shingle_sets(data, bounds)[1]) - 1 for _, data, bounds in portions([batch])]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 8000 and most < 50e6
