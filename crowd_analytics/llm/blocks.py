@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowd_analytics.llm.text import portions
+
 
 def in_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, int]:
     """``docs`` with a column ``block``, and the number of blocks; a longer text makes a larger block."""
@@ -25,6 +27,36 @@ def in_blocks(docs: DataFrame, block_bytes: int = 4 << 20) -> tuple[DataFrame, i
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))), blocks
 
 
+def packed_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """One row for each block of neighbouring rows of ``docs``: its compressed ``rows``, and the ``size`` of their texts.
+
+    A block holds about ``block_bytes`` of text, or one longer text, and never rows of two partitions.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for rows, data, _ in portions(batches):
+            if held and size + len(data) > block_bytes:
+                yield block(held, size)
+                held, size = [], 0
+            held.append(rows)
+            size += len(data)
+        if held:
+            yield block(held, size)
+
+    def block(held: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema) as stream:
+            stream.write_table(pa.Table.from_batches(held).combine_chunks())
+        return pa.record_batch([pa.array([packed(sink.getvalue(), 3)], pa.binary()), pa.array([size])], ["rows", "size"])
+
+    return docs.mapInArrow(pack, "rows binary, size long").withColumn("block", F.monotonically_increasing_id())
+
+
+def rows_of(block: bytes) -> pa.Table:
+    """The rows that ``packed_blocks`` put into a block."""
+    return pa.ipc.open_stream(unpacked(block)).read_all()
+
+
 def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each 64-bit key; sorted keys have sorted buckets."""
     return ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
@@ -40,9 +72,9 @@ def requests(block: int, kind: int, keys: np.ndarray, values: np.ndarray, bucket
         yield {"kind": kind, "bucket": bucket, "block": block, "keys": sent[own].tobytes(), "values": values[own].tobytes()}
 
 
-def packed(data: bytes) -> bytes:
+def packed(data: bytes, level: int = 1) -> bytes:
     """``data`` compressed more closely than Spark compresses what it sends."""
-    return zstandard.compress(data, 1)
+    return zstandard.compress(data, level)
 
 
 def unpacked(data: bytes) -> bytes:

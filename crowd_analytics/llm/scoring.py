@@ -10,12 +10,15 @@ so the automaton may be as large as the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, answers_of, in_blocks, packed, requests, unpacked
+from crowd_analytics.llm.blocks import REQUEST, REQUEST_SCHEMA, packed, packed_blocks, requests, rows_of, unpacked
 from crowd_analytics.llm.text import LOWER, fold_of, mix, portions, word_hashes, words_of
 from crowd_analytics.session import new_run_dir
 
@@ -44,10 +47,12 @@ def before(values: np.ndarray, bounds: np.ndarray, first: int | np.uint64) -> np
     return moved
 
 
-def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> list[tuple[int, np.ndarray]]:
+def keys_of(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Kind and keys of the tokens alone, with the one before them, and with the two before them."""
+    yield WORDS, tokens
     pairs = mix(before(tokens, bounds, END) * np.uint64(31) + tokens)
-    return [(WORDS, tokens), (PAIRS, pairs), (TRIPLES, mix(before(pairs, bounds, END) * np.uint64(31) + tokens))]
+    yield PAIRS, pairs
+    yield TRIPLES, mix(before(pairs, bounds, END) * np.uint64(31) + tokens)
 
 
 def in_planes(values: np.ndarray) -> bytes:
@@ -60,22 +65,26 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(unpacked(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
-    """For every block, how often its words, word pairs and triples occur in all training texts.
+def count_arcs(blocks: DataFrame, buckets: int) -> DataFrame:
+    """For every block (columns block, rows), how often its words, word pairs and triples occur in all training texts.
 
     One row of each bucket also holds its numbers of distinct words, words, and words seen once and twice.
     """
-    def ask(table: pa.Table) -> pa.Table:
-        tokens, bounds = tokens_of(table)
-        train = np.repeat(table.column("train").to_numpy(), np.diff(bounds))
-        rows = []
-        for kind, keys in keys_of(tokens, bounds):
-            distinct, place = np.unique(keys, return_inverse=True)
-            seen = np.bincount(place, train, minlength=len(distinct)).astype(np.uint32)
-            for row in requests(table.column("block")[0].as_py(), kind, distinct, seen, blocks):
-                steps = np.diff(np.frombuffer(row["keys"], np.uint64), prepend=np.uint64(0))
-                rows.append(row | {"keys": in_planes(steps), "values": in_planes(np.frombuffer(row["values"], np.uint32))})
-        return pa.Table.from_pylist(rows, REQUEST_SCHEMA)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, rows in zip(batch.column("block"), batch.column("rows")):
+                table = rows_of(rows.as_py())
+                tokens, bounds = tokens_of(table)
+                train = np.repeat(table.column("train").to_numpy(), np.diff(bounds))
+                for kind, keys in keys_of(tokens, bounds):
+                    yield pa.RecordBatch.from_pylist(list(asked(block.as_py(), kind, keys, train)), REQUEST_SCHEMA)
+
+    def asked(block: int, kind: int, keys: np.ndarray, train: np.ndarray) -> Iterator[dict]:
+        distinct, place = np.unique(keys, return_inverse=True)
+        seen = np.bincount(place, train, minlength=len(distinct)).astype(np.uint32)
+        for row in requests(block, kind, distinct, seen, buckets):
+            steps = np.diff(np.frombuffer(row["keys"], np.uint64), prepend=np.uint64(0))
+            yield row | {"keys": in_planes(steps), "values": in_planes(np.frombuffer(row["values"], np.uint32))}
 
     def count(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
@@ -91,8 +100,7 @@ def count_arcs(docs: DataFrame, blocks: int) -> DataFrame:
             "values": pa.array([in_planes(p) for p in parts], pa.binary()),
             **{name: pa.array(first * int(s) * words) for name, s in zip(("types", "tokens", "once", "twice"), sums)}})
 
-    asked = docs.groupBy("block").applyInArrow(ask, REQUEST)
-    return asked.groupBy("kind", "bucket").applyInArrow(
+    return blocks.select("block", "rows").mapInArrow(ask, REQUEST).groupBy("kind", "bucket").applyInArrow(
         count, "kind int, bucket long, block long, values binary, types long, tokens long, once long, twice long")
 
 
@@ -118,34 +126,37 @@ def walk(pairs: np.ndarray, triples: np.ndarray, passed_one: np.ndarray, passed_
     return weight
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, block_bytes: int = 12 << 20) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text, train) with a model of the rows marked ``train``.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training), train_tokens,
     base_score (log10 probability by single words with 0.1 added to each count) and score (log10
     probability by the automaton). Null text is empty and has one token. All unknown words count as one.
+    The texts are stored once, in compressed blocks of about ``block_bytes``, since each is read twice.
     """
     spark = docs.sparkSession
-    docs, blocks = in_blocks(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
-                                         F.col("train").cast("int")))
     path = new_run_dir(spark, "language_model")
-    count_arcs(docs, blocks).write.parquet(path)
-    arcs = spark.read.parquet(path)
+    packed_blocks(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+                              F.col("train").cast("int")), block_bytes).write.parquet(f"{path}/texts")
+    blocks = spark.read.parquet(f"{path}/texts")
+    buckets = (blocks.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
+    count_arcs(blocks, buckets).write.parquet(f"{path}/arcs")
+    arcs = spark.read.parquet(f"{path}/arcs")
     found = arcs.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "tokens", "once", "twice")]).first()
     types, total, once, twice = map(int, found)
     # what each seen word gives up for the unknown ones
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.1
 
-    def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        if not texts.num_rows:
+    def read(block: pa.Table, answers: pa.Table) -> pa.Table:
+        if not block.num_rows:
             return SCORES.empty_table()
+        texts = rows_of(block.column("rows")[0].as_py())
         tokens, bounds = tokens_of(texts)
-        plain = [from_planes(v, np.int64).tobytes() for v in answers.column("values").to_pylist()]
-        answers = answers.set_column(answers.schema.get_field_index("values"), "values", pa.array(plain, pa.binary()))
         counts = {}
         for kind, keys in keys_of(tokens, bounds):
             _, place = np.unique(keys, return_inverse=True)
-            counts[kind] = answers_of(answers, kind, np.int64)[place].astype(float)
+            own = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("bucket").column("values")
+            counts[kind] = np.concatenate([from_planes(v.as_py(), np.int64) for v in own])[place].astype(float)
         c = counts[WORDS]
         # training texts pass the state before a first word once each, as often as they end
         starts = c[bounds[1:] - 1][0]
@@ -154,11 +165,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
         base = np.log10((c + 0.1) / (total + 0.1 * (types + 1)))
         first = bounds[:-1]
         return pa.Table.from_arrays([
-            texts.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.add.reduceat((c > 0).astype(np.int64), first)),
+            texts.column("doc_id").combine_chunks(), pa.array(np.diff(bounds)), pa.array(np.add.reduceat((c > 0).astype(np.int64), first)),
             pa.array(np.full(len(first), total)), pa.array(np.add.reduceat(base, first)),
             pa.array(np.add.reduceat(np.log10(np.minimum(step, 1.0)), first))], schema=SCORES)
 
-    return docs.groupBy("block").cogroup(arcs.select("kind", "bucket", "block", "values").groupBy("block")).applyInArrow(
+    return blocks.select("block", "rows").groupBy("block").cogroup(arcs.select("kind", "bucket", "block", "values").groupBy("block")).applyInArrow(
         read, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
