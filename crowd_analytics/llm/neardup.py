@@ -134,17 +134,15 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "node long, shingles array<long>")
 
 
-def sets_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """node, shingles: the whole set of every document in the first two columns of ``pairs``."""
-    nodes = pairs.select(F.explode(F.array(*pairs.columns[:2])).alias("node")).distinct()
+def sets_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """node, shingles: the whole set of every document in ``nodes``."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(
         nodes, F.col("doc_id") == F.col("node"), "left_semi").dropDuplicates(["doc_id"])
     return full_sets(texts).checkpoint()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap by ``percent`` of their union."""
-    sets = sets_of(pairs, docs)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -185,12 +183,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         "key", "node", "n", (-F.col("hub.order")).alias("hub"), F.col("hub.n").alias("hub_n"), "hub.weight", "members").checkpoint()
     first = met.filter((F.col("node") != F.col("hub")) & fits).select(
         F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
-    edges = confirmed(first.distinct(), docs, percent).checkpoint()
+    # texts are moved once, for all comparisons that follow
+    sets = sets_of(met.select("node").distinct(), docs)
+    edges = confirmed(first.distinct(), sets, percent).checkpoint()
     labels = components(edges)
     mixed = in_mixed_buckets(met.filter("members > 2"), labels).checkpoint()
     small = across(mixed.filter(F.col("members") <= SMALL_BUCKET), nodes.select("node", "signature"), percent)
-    large = apart_alike(with_origins(mixed.filter(F.col("members") > SMALL_BUCKET), met), docs, percent)
-    edges = edges.union(confirmed(small.union(large).distinct().checkpoint(), docs, percent))
+    large = apart_alike(with_origins(mixed.filter(F.col("members") > SMALL_BUCKET), met), sets, percent)
+    edges = edges.union(confirmed(small.union(large).distinct().checkpoint(), sets, percent))
     labels = components(edges)
     same_set = rows.join(nodes.select("node", *alike), alike, "left").select(
         "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
@@ -239,7 +239,7 @@ def with_origins(mixed: DataFrame, met: DataFrame) -> DataFrame:
     return mixed.join(twice, "hub").select("node", "origin", "label").distinct()
 
 
-def apart_alike(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def apart_alike(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs with one origin but different components that differ from the origin alike, as all linked pairs do.
 
     Sets of n and m shingles are linked if at most ``slack * (n + m)`` shingles are in only one of them. Let
@@ -250,8 +250,6 @@ def apart_alike(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     leave room for the others.
     """
     slack = (100 - percent) / (100 + percent)
-    placed = placed.checkpoint()
-    sets = sets_of(placed, docs)
     known = placed.filter("node != origin").join(sets.withColumnRenamed("shingles", "own"), "node").join(
         sets.select(F.col("node").alias("origin"), F.col("shingles").alias("typical")), "origin")
     differences = F.concat(F.array_except("own", "typical"), F.array_except("typical", "own"))
@@ -285,8 +283,10 @@ def keep_one_of_each(docs: DataFrame, percent: int = 85) -> DataFrame:
     digest = F.xxhash64("doc_id", "text")
     unclear = docs.select(own_id.alias("_id"), digest.alias("_digest")).groupBy("_id").agg(
         F.min("_digest").alias("low"), F.max("_digest").alias("high")).filter("low < high").select("_id").checkpoint()
+    # usually no id is unclear, and the texts need not move to be numbered
+    marked = docs.withColumn("_id", F.lit(None)) if unclear.isEmpty() else docs.join(unclear, own_id == F.col("_id"), "left")
     number = F.when(F.col("_id").isNotNull() | own_id.isNull(), F.shiftrightunsigned(digest, 2) + F.lit(1 << 62)).otherwise(own_id)
-    numbered = docs.join(unclear, own_id == F.col("_id"), "left").withColumn("_number", number).drop("_id")
+    numbered = marked.withColumn("_number", number).drop("_id")
     found = near_duplicates(numbered.select(F.col("_number").alias("doc_id"), "text"), percent)
     gone = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
     return numbered.join(gone, F.col("_number") == F.col("_gone"), "left_anti").select(*docs.columns)

@@ -80,6 +80,21 @@ def test_large_groups_of_loose_copies(spark, monkeypatch, small):
     assert {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()} == reach
 
 
+def test_near_copies_move_the_texts_once(spark, monkeypatch):
+    """Whatever is compared later uses the shingle sets of the first comparison, and clear ids need no join."""
+    draw, plans, read = random.Random(11), [], neardup.full_sets
+
+    def full_sets(texts):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return read(texts)
+
+    monkeypatch.setattr(neardup, "full_sets", full_sets)
+    texts = [sentence(draw, 60) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate([*texts, f"{texts[0]} more"])), "doc_id long, text string")
+    assert sorted(r.doc_id for r in neardup.keep_one_of_each(docs).collect()) == [0, 1, 2]
+    assert [plan.count("Join ") for plan in plans] == [1]
+
+
 def test_kept_rows_keep_their_columns(spark):
     docs = documents(spark)
     for stage in (exact.keep_first_copies, neardup.keep_one_of_each):
