@@ -3,7 +3,7 @@
 A word starts as the ids of its bytes. Each step of the fold joins the neighbours whose union has the
 lowest rank, until no union has one. The literal says which id two neighbouring ids make up, so a step
 looks up only the two pairs that the last merge made new. Distinct words that are frequent are encoded
-once, decoded once, and become a literal too; all other words are encoded where they stand, so the ids never
+once, decoded once, and become a literal too if that gives the word again; all other words are encoded where they stand, so the ids never
 depend on which words were frequent. Decoding concatenates the pieces of the ids.
 """
 
@@ -79,10 +79,11 @@ def merged(word: Column, unions: Column, singles: Column) -> Column:
         return neighbour.bitwiseAND(F.lit(NONE))
 
     def merge(s: Column, best: Column, at: Column) -> Column:
-        made, before = F.shiftright(best, 43), F.get(s, at - 2)
-        pair = F.array(before.bitwiseAND(F.lit((1 << 43) - 1)) + union(own_id(before), made),
-                       best.bitwiseAND(F.lit((1 << 43) - 1 - NONE)) + made + union(made, own_id(F.get(s, at + 1))))
-        return F.concat(F.slice(s, F.lit(1), at - 2), pair, F.slice(s, at + 2, F.size(s)))
+        made = F.shiftright(best, 43)
+        joint = best.bitwiseAND(F.lit((1 << 43) - 1 - NONE)) + made + union(made, own_id(F.get(s, at + 1)))
+        renewed = F.transform(s, lambda n, k: F.when(k == at - 1, joint).when(
+            k == at - 2, n.bitwiseAND(F.lit((1 << 43) - 1)) + union(own_id(n), made)).otherwise(n))
+        return F.array_remove(renewed, F.get(s, at))  # starts differ, so this removes one neighbour
 
     def step(s: Column, _: Column) -> Column:
         return let(F.array_min(s), lambda best: F.when(best >= NONE << 43, s).otherwise(
@@ -111,7 +112,7 @@ def decode(ids: Column, ranks: dict[str, int]) -> Column:
 
 
 class WordCoder:
-    """Encodes a word and decodes its ids again, both written in hexadecimal."""
+    """Encodes a word, its ids written in hexadecimal, and decodes them again."""
 
     def __init__(self, ranks: dict[str, int]):
         self.unions, self.singles = unions_of(ranks), byte_ids(ranks)
@@ -120,18 +121,21 @@ class WordCoder:
 
     def code(self, word: Column) -> Column:
         return let(word_ids(word, self.unions, self.singles), lambda ids: F.struct(
-            joined(ids, self.numbers).alias("ids"), joined(ids, self.pieces).alias("decoded")))
+            joined(ids, self.numbers).alias("ids"), F.unhex(joined(ids, self.pieces)).cast("string").alias("decoded")))
 
 
-def frequent_words(docs: DataFrame, coder: WordCoder, sample: int = 20_000, most: int = 1 << 17) -> dict[str, dict[str, str]]:
-    """The codes of the ``most`` frequent words in about ``sample`` documents; they only save work."""
+def frequent_words(docs: DataFrame, coder: WordCoder, sample: int = 20_000, most: int = 1 << 17) -> dict[str, str]:
+    """The ids of the ``most`` frequent words in about ``sample`` documents; they only save work.
+
+    Spark writes literals out whenever a plan starts or changes, and keeps that text in the driver. So words are
+    counted in a plan without them, and encoded in one that has a single stage.
+    """
     share = sample / max(docs.count(), 1)
     drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
     words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most)
-    tasks = docs.sparkSession.sparkContext.defaultParallelism  # a given number, or Spark would put few bytes into one task
-    coded = top.repartition(tasks, "word").select("word", coder.code(F.col("word")).alias("code"))
-    return {r["word"]: r["code"].asDict() for r in coded.toLocalIterator()}
+    top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most).select("word").collect()
+    coded = docs.sparkSession.createDataFrame(top, "word string").select("word", coder.code(F.col("word")).alias("code"))
+    return {r.word: r.code.ids for r in coded.collect() if r.code.decoded == r.word}
 
 
 def encode_documents(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
@@ -140,8 +144,10 @@ def encode_documents(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
     The ids are little-endian 32-bit numbers, one behind the other. Null text has none.
     """
     coder = WordCoder(ranks)
-    known = table(frequent_words(docs, coder), "string,struct<ids:string,decoded:string>", lambda word: zlib.crc32(word.encode()))
+    known = table(frequent_words(docs, coder), "string,string", lambda word: zlib.crc32(word.encode()))
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), F.lit(0))
-    codes = F.transform(words, lambda word: F.coalesce(find(known, word, F.crc32(word.cast("binary"))), coder.code(word)))
-    both = let(codes, lambda c: F.struct(*[F.unhex(F.array_join(c[part], "")).alias(part) for part in ("ids", "decoded")]))
+    codes = F.transform(words, lambda word: let(find(known, word, F.crc32(word.cast("binary"))), lambda ids: F.when(
+        ids.isNotNull(), F.struct(ids.alias("ids"), word.alias("decoded"))).otherwise(coder.code(word))))
+    both = let(codes, lambda c: F.struct(F.unhex(F.array_join(c["ids"], "")).alias("ids"),
+                                         F.array_join(c["decoded"], "").cast("binary").alias("decoded")))
     return docs.select(F.col("doc_id").cast("long"), both.alias("both")).select("doc_id", "both.*")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from tokenizers import Tokenizer
 
 from crowd_analytics.llm import bytebpe, packing
@@ -48,6 +49,20 @@ def test_byte_bpe_round_trip(spark, ranks):
     assert bytes(back).decode() == "déjà vu"
 
 
+def test_word_counts_are_planned_without_the_ranks(spark, ranks, monkeypatch):
+    """Spark keeps the text of every plan, so the large literals stand only in the plan that encodes."""
+    sizes, collect = [], DataFrame.collect
+
+    def measured(df):
+        sizes.append(len(df._jdf.queryExecution().toString()))
+        return collect(df)
+
+    monkeypatch.setattr(DataFrame, "collect", measured)
+    docs = documents(spark)
+    known = bytebpe.frequent_words(docs, bytebpe.WordCoder(ranks))
+    assert known and len(sizes) == 2 and sizes[0] < 100_000 < sizes[1]
+
+
 def test_ranks_file_format(tmp_path):
     (tmp_path / "ranks").write_bytes(base64.b64encode(b" a") + b" 7\n")
     assert bytebpe.read_ranks(str(tmp_path / "ranks")) == {"2061": 7}
