@@ -133,9 +133,11 @@ def frequent_words(docs: DataFrame, coder: WordCoder, sample: int = 20_000, most
     share = sample / max(docs.count(), 1)
     drawn = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < share)
     words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most).select("word").collect()
-    coded = docs.sparkSession.createDataFrame(top, "word string").select("word", coder.code(F.col("word")).alias("code"))
-    return {r.word: r.code.ids for r in coded.collect() if r.code.decoded == r.word}
+    top = words.groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(most).select("word").toArrow()
+    rows = [(word,) for word in top["word"].to_pylist()]
+    coded = docs.sparkSession.createDataFrame(rows, "word string").select("word", coder.code(F.col("word")).alias("code")).toArrow()
+    ids, decoded = coded["code"].combine_chunks().flatten()
+    return {word: i for word, i, again in zip(*(c.to_pylist() for c in (coded["word"], ids, decoded))) if again == word}
 
 
 def encode_documents(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:

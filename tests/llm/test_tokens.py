@@ -51,13 +51,13 @@ def test_byte_bpe_round_trip(spark, ranks):
 
 def test_word_counts_are_planned_without_the_ranks(spark, ranks, monkeypatch):
     """Spark keeps the text of every plan, so the large literals stand only in the plan that encodes."""
-    sizes, collect = [], DataFrame.collect
+    sizes, collect = [], DataFrame.toArrow
 
     def measured(df):
         sizes.append(len(df._jdf.queryExecution().toString()))
         return collect(df)
 
-    monkeypatch.setattr(DataFrame, "collect", measured)
+    monkeypatch.setattr(DataFrame, "toArrow", measured)
     docs = documents(spark)
     known = bytebpe.frequent_words(docs, bytebpe.WordCoder(ranks))
     assert known and len(sizes) == 2 and sizes[0] < 100_000 < sizes[1]
